@@ -30,3 +30,8 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
