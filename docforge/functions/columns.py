@@ -76,9 +76,14 @@ def normal_tag_form(col: Column) -> Column:
     return _nfc_strip_lower(col)
 
 
+#: Characters with the Unicode White_Space property, as a regular-expression class.
+WHITE_SPACE_CLASS = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+
+
 @F.pandas_udf(StringType())
 def _nfc_strip_lower(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFC").str.strip().str.lower()
+    return texts.str.normalize("NFC").str.replace(_EDGE_SPACE, "", regex=True).str.lower()
 
 
 def tag_type(col: Column) -> Column:
