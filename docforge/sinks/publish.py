@@ -96,9 +96,9 @@ class Collection:
             raise LookupError(f"collection {self.name!r} has no {which} version")
         return self.spark.read.parquet(self.version_path(version))
 
-    def register_views(self) -> None:
+    def register_views(self, state: dict | None = None) -> None:
         """Expose the stable name and ``<name>_prev`` as temporary views of this session."""
-        st = self.state() or {}
+        st = state if state is not None else (self.state() or {})
         for view, which in ((self.name, "current"), (f"{self.name}_prev", "previous")):
             version = st.get(which)
             if version is None:
@@ -108,8 +108,8 @@ class Collection:
 
     # -- changes -------------------------------------------------------------------------
     def _append_log(self, action: str, current: str | None, previous: str | None,
-                    n_rows: int | None, note: str | None = None) -> dict:
-        st = self.state()
+                    n_rows: int | None, note: str | None = None, state: dict | None = None) -> dict:
+        st = state if state is not None else self.state()
         seq = (st["seq"] + 1) if st else 1
         entry = {"seq": seq, "action": action, "current": current, "previous": previous,
                  "n_rows": n_rows, "at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note}
@@ -133,8 +133,9 @@ class Collection:
                   note: str | None = None) -> dict:
         """Point the stable name at ``version`` and the previous name at the current one."""
         st = self.state()
-        entry = self._append_log(action, version, st.get("current") if st else None, n_rows, note)
-        self.register_views()
+        entry = self._append_log(action, version, st.get("current") if st else None, n_rows, note,
+                                 state=st or {})
+        self.register_views(entry)
         return entry
 
     def publish(self, df: DataFrame, *, required: Mapping[str, DataFrame] | None = None,
@@ -191,8 +192,8 @@ class Collection:
         earlier = (self.history().where((F.col("current") == target) & (F.col("seq") < st["seq"]))
                    .orderBy(F.desc("seq")).limit(1).collect())
         before_target = earlier[0]["previous"] if earlier else None
-        entry = self._append_log("rollback", target, before_target, None)
-        self.register_views()
+        entry = self._append_log("rollback", target, before_target, None, state=st)
+        self.register_views(entry)
         return entry
 
 
