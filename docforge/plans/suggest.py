@@ -32,7 +32,8 @@ TEXT_COLUMNS = ["training_title", "training_description1", "training_description
 NUM_FEATURES = 1 << 11
 #: Tags suggested per untagged training object.
 TOP_K = 5
-SMOOTHING = 0.5
+#: Additive smoothing; large values keep tags without word evidence close to their base rate.
+SMOOTHING = 20.0
 
 
 def word_list(*cols: str) -> Column:
