@@ -66,8 +66,5 @@ def refresh_catalog(collection: Collection, training: DataFrame, tags: DataFrame
 
 def last_change_boundary(collection: Collection) -> str | None:
     """The change boundary recorded by the newest refresh, if any."""
-    log = collection.history()
-    if log is None:
-        return None
-    rows = (log.where(F.col("note").startswith("changes_since=")).orderBy(F.desc("seq")).limit(1).collect())
-    return rows[0]["note"].split("=", 1)[1] if rows else None
+    notes = [e["note"] for e in collection.history() if (e.get("note") or "").startswith("changes_since=")]
+    return notes[-1].split("=", 1)[1] if notes else None

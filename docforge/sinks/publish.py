@@ -3,7 +3,7 @@
 A collection lives in one folder of a shared file system::
 
     <root>/<name>/versions/<version>/   immutable parquet data, one folder per publish
-    <root>/<name>/_log/<seq>/           one small JSON entry per publish or rollback
+    <root>/<name>/_log/<seq>.json       one small JSON entry per publish or rollback
 
 A publish writes a complete new version first (Spark's commit protocol makes the files appear
 only when every task has succeeded) and only then appends a log entry that points the stable
@@ -18,28 +18,17 @@ racing for the same log entry fails instead of overwriting it.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docforge.operators.documents import dedupe_by_id
 from docforge.sinks import files
 
-LOG_SCHEMA = StructType([
-    StructField("seq", LongType()),
-    StructField("action", StringType()),
-    StructField("current", StringType()),
-    StructField("previous", StringType()),
-    StructField("n_rows", LongType()),
-    StructField("at", StringType()),
-    StructField("note", StringType()),
-])
-
 #: Rows per data file of a published version, the bulk-write batch size of the collections.
 DEFAULT_BATCH_ROWS = 1000
 
@@ -71,22 +60,20 @@ class Collection:
     def version_path(self, version: str) -> str:
         return f"{self.location}/versions/{version}"
 
-    def history(self) -> DataFrame | None:
-        """All log entries, or ``None`` for a collection never published."""
-        if not files.exists(self.spark, f"{self.location}/_log"):
-            return None
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.location}/_log/*")
-        except AnalysisException:
-            return None
+    def _log_names(self) -> list[str]:
+        return sorted(n for n in files.list_names(self.spark, f"{self.location}/_log")
+                      if n.endswith(".json") and n[:-5].isdigit())
+
+    def history(self) -> list[dict]:
+        """All log entries, oldest first; empty for a collection never published."""
+        return [json.loads(files.read_text(self.spark, f"{self.location}/_log/{n}")) for n in self._log_names()]
 
     def state(self) -> dict | None:
         """The newest log entry as a dict (``current``, ``previous``, ``seq``...), if any."""
-        log = self.history()
-        if log is None:
+        names = self._log_names()
+        if not names:
             return None
-        rows = log.orderBy(F.desc("seq")).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        return json.loads(files.read_text(self.spark, f"{self.location}/_log/{names[-1]}"))
 
     def read(self, which: str = "current") -> DataFrame:
         """The rows served under the stable name (``"current"``) or the previous name."""
@@ -113,8 +100,7 @@ class Collection:
         seq = (st["seq"] + 1) if st else 1
         entry = {"seq": seq, "action": action, "current": current, "previous": previous,
                  "n_rows": n_rows, "at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note}
-        (self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.location}/_log/{seq:012d}"))
+        files.write_text_once(self.spark, f"{self.location}/_log/{seq:012d}.json", json.dumps(entry))
         return entry
 
     def write_version(self, df: DataFrame, *, batch_rows: int = DEFAULT_BATCH_ROWS) -> tuple[str, int]:
@@ -189,9 +175,8 @@ class Collection:
         if not st or st.get("previous") is None:
             raise LookupError(f"collection {self.name!r} has no previous version to roll back to")
         target = st["previous"]
-        earlier = (self.history().where((F.col("current") == target) & (F.col("seq") < st["seq"]))
-                   .orderBy(F.desc("seq")).limit(1).collect())
-        before_target = earlier[0]["previous"] if earlier else None
+        earlier = [e for e in self.history() if e["current"] == target and e["seq"] < st["seq"]]
+        before_target = earlier[-1]["previous"] if earlier else None
         entry = self._append_log("rollback", target, before_target, None, state=st)
         self.register_views(entry)
         return entry
