@@ -45,9 +45,13 @@ class PathStreamHierarchy:
         batch.write.mode("overwrite").parquet(f"{self.paths_folder}/epoch={epoch_id:012d}")
         touched = (batch.select(F.col("job_role_sub_category_id").alias("__t"))
                    .where(F.col("__t").isNotNull()).distinct())
+        paths = self._paths_seen(batch.schema).select(src.PATH_COLUMNS)
+        if self.documents.state() is None:
+            self.documents.publish(hierarchy.build_role_hierarchy(self.category, self.subcategory, paths),
+                                   note=f"epoch={epoch_id}")
+            return
         if touched.isEmpty():
             return
-        paths = self._paths_seen(batch.schema).select(src.PATH_COLUMNS)
         subs = self.subcategory.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
         paths = paths.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
         rebuilt = hierarchy.build_role_hierarchy(self.category, subs, paths)
@@ -55,10 +59,15 @@ class PathStreamHierarchy:
                        "jobRoleSubCategoryId", note=f"epoch={epoch_id}")
 
     def run(self, path_stream: DataFrame) -> None:
-        self.initialize(path_stream.schema)
+        """Process every path row available now, then stop; resumes from the checkpoint.
+
+        The first micro-batch publishes the whole collection; later ones replace the documents
+        of the sub-categories they touch.
+        """
         query = (path_stream.writeStream.option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self.apply_batch).trigger(availableNow=True).start())
         query.awaitTermination()
+        self.initialize(path_stream.schema)
 
     def held_documents(self) -> DataFrame:
         return self.documents.read()
