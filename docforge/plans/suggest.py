@@ -11,7 +11,8 @@ words of titles and descriptions go with each tag, and ranks tags for every unta
 * Examples are the distinct ``(id, tag)`` pairs joined to the id's vector: one row per tag of
   an id, never a pairing of rows within an id.
 * The model is one weight per (tag, hashed word): its size depends on the tag vocabulary and
-  the hash width, not on the number of rows.
+  the hash width, not on the number of rows. The hash width is narrowed until that table fits
+  a fixed byte limit, so what Spark broadcasts for scoring has a proven bound.
 """
 
 from __future__ import annotations
@@ -28,8 +29,13 @@ from docforge.plans import sources as src
 
 KEY = "training_object_id"
 TEXT_COLUMNS = ["training_title", "training_description1", "training_description2", "marketing_description"]
-#: Width of the hashed word vector.
+#: Widest hashed word vector used.
 NUM_FEATURES = 1 << 11
+#: Narrowest hashed word vector before the job refuses to train.
+MIN_FEATURES = 1 << 6
+#: Upper bound on the model's weight table (tags x hashed words, 8 bytes each), which Spark
+#: ships to every executor when scoring.
+MODEL_BYTES_LIMIT = 128 * 1024 * 1024
 #: Tags suggested per untagged training object.
 TOP_K = 5
 #: Additive smoothing; large values keep tags without word evidence close to their base rate.
@@ -44,22 +50,32 @@ def word_list(*cols: str) -> Column:
     return F.filter(words, lambda w: F.length(w) >= 3)
 
 
-def id_features(training: DataFrame) -> DataFrame:
+def feature_width(num_tags: int) -> int:
+    """Widest power-of-two hash width whose weight table for ``num_tags`` tags fits the limit."""
+    width = NUM_FEATURES
+    while width > MIN_FEATURES and num_tags * width * 8 > MODEL_BYTES_LIMIT:
+        width //= 2
+    if num_tags * width * 8 > MODEL_BYTES_LIMIT:
+        raise ValueError(f"{num_tags} distinct tags need a model larger than {MODEL_BYTES_LIMIT} bytes")
+    return width
+
+
+def id_features(training: DataFrame, width: int = NUM_FEATURES) -> DataFrame:
     """``(training_object_id, features)``: hashed word counts summed over the id's rows."""
     words = training.where(F.col(KEY).isNotNull()).select(KEY, word_list(*TEXT_COLUMNS).alias("words"))
     kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
-    hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=NUM_FEATURES).transform(kept)
+    hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=width).transform(kept)
     return hashed.groupBy(KEY).agg(Summarizer.sum(F.col("tf")).alias("features"))
 
 
 def suggest_tags(training: DataFrame, tags: DataFrame, *, top_k: int = TOP_K) -> DataFrame:
     """Ranked tag suggestions ``(training_object_id, rank, suggested_tag, score)`` for every
     training id that has no tag row, learned from the ids that have."""
-    features = id_features(training)
     pairs = (tags.where(F.col(KEY).isNotNull() & F.col("tag_type_tag_lineage").isNotNull())
              .select(KEY, F.col("tag_type_tag_lineage").alias("tag")).distinct())
+    indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="frequencyDesc").fit(pairs)
+    features = id_features(training, feature_width(len(indexer.labelsArray[0])))
     examples = pairs.join(features, KEY)
-    indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="frequencyDesc").fit(examples)
     model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, featuresCol="features",
                        labelCol="label").fit(indexer.transform(examples))
     tagged_ids = pairs.select(F.col(KEY).alias("__k")).distinct()

@@ -3,6 +3,8 @@ held-out accuracy."""
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from docforge.plans import catalog, hierarchy, profiles
@@ -77,3 +79,12 @@ def test_tag_suggestions_match_popularity_on_held_out_trainings(spark, sf_medium
     print(f"precision@5 {precision:.3f} against popularity {baseline:.3f}")
     assert len(ids) >= 0.9 * len(truth)
     assert precision >= baseline - 0.02
+
+
+def test_suggestion_model_size_is_bounded():
+    from docforge.plans import suggest
+    assert suggest.feature_width(10) == suggest.NUM_FEATURES
+    big = suggest.feature_width(100_000)
+    assert 100_000 * big * 8 <= suggest.MODEL_BYTES_LIMIT and big >= suggest.MIN_FEATURES
+    with pytest.raises(ValueError):
+        suggest.feature_width(10**9)
