@@ -111,3 +111,31 @@ def test_publish_all_collections_and_gate(spark, sf_small, scratch):
     summary = {r.collection: r for r in publishing.publish_all_collections(spark, sf_small, scratch).collect()}
     assert summary["role_hierarchy"].published and summary["course_catalog"].published
     assert Collection(spark, scratch, "course_catalog").read().count() == summary["course_catalog"].n_result_rows
+
+
+def test_pack_batches_matches_a_line_by_line_greedy_packer():
+    import numpy as np
+
+    from docforge.sinks.batched import pack_batches
+
+    def reference(sizes, cap_rows, cap_bytes):
+        out, batch, rows, used = [], 0, 0, 0
+        for s in sizes:
+            if rows and (rows + 1 > cap_rows or used + s > cap_bytes):
+                batch, rows, used = batch + 1, 0, 0
+            out.append(batch)
+            rows, used = rows + 1, used + s
+        return out
+
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        sizes = rng.integers(1, 400, size=rng.integers(0, 60))
+        if len(sizes) and rng.random() < 0.3:
+            sizes[rng.integers(0, len(sizes))] = 5000
+        cap_rows, cap_bytes = int(rng.integers(1, 12)), int(rng.integers(50, 1500))
+        got, *_ = pack_batches(sizes.astype(np.int64), cap_rows, cap_bytes)
+        assert list(got) == reference(list(sizes), cap_rows, cap_bytes)
+        half = len(sizes) // 2
+        first, b, r, u = pack_batches(sizes[:half].astype(np.int64), cap_rows, cap_bytes)
+        second, *_ = pack_batches(sizes[half:].astype(np.int64), cap_rows, cap_bytes, b, r, u)
+        assert list(first) + list(second) == reference(list(sizes), cap_rows, cap_bytes)
