@@ -9,7 +9,8 @@ words of titles and descriptions go with each tag, and ranks tags for every unta
 * Word counts are summed per training id with a partial aggregate, so an id with many rows
   costs one combined vector, not one example per row.
 * Examples are the distinct ``(id, tag)`` pairs joined to the id's vector: one row per tag of
-  an id, never a pairing of rows within an id.
+  an id, never a pairing of rows within an id. They are cached on local disk only while the model trains,
+  because training reads them more than once; lost cached blocks are recomputed by Spark.
 * The model is one weight per (tag, hashed word): its size depends on the tag vocabulary and
   the hash width, not on the number of rows. The hash width is narrowed until that table fits
   a fixed byte limit, so what Spark broadcasts for scoring has a proven bound.
@@ -23,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from docforge import session
 from docforge.plans import sources as src
@@ -30,12 +32,13 @@ from docforge.plans import sources as src
 KEY = "training_object_id"
 TEXT_COLUMNS = ["training_title", "training_description1", "training_description2", "marketing_description"]
 #: Widest hashed word vector used.
-NUM_FEATURES = 1 << 11
+NUM_FEATURES = 1 << 10
 #: Narrowest hashed word vector before the job refuses to train.
 MIN_FEATURES = 1 << 6
-#: Upper bound on the model's weight table (tags x hashed words, 8 bytes each), which Spark
-#: ships to every executor when scoring.
-MODEL_BYTES_LIMIT = 128 * 1024 * 1024
+#: Upper bound on the model's weight table (tags x hashed words, 8 bytes each). Spark ships the
+#: table to every executor when scoring, and training holds a few arrays of the same shape per
+#: task, so the bound also caps training memory.
+MODEL_BYTES_LIMIT = 8 * 1024 * 1024
 #: Tags suggested per untagged training object.
 TOP_K = 5
 #: Additive smoothing; large values keep tags without word evidence close to their base rate.
@@ -75,9 +78,12 @@ def suggest_tags(training: DataFrame, tags: DataFrame, *, top_k: int = TOP_K) ->
              .select(KEY, F.col("tag_type_tag_lineage").alias("tag")).distinct())
     indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="frequencyDesc").fit(pairs)
     features = id_features(training, feature_width(len(indexer.labelsArray[0])))
-    examples = pairs.join(features, KEY)
-    model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, featuresCol="features",
-                       labelCol="label").fit(indexer.transform(examples))
+    examples = indexer.transform(pairs.join(features, KEY)).persist(StorageLevel.DISK_ONLY)
+    try:
+        model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, featuresCol="features",
+                           labelCol="label").fit(examples)
+    finally:
+        examples.unpersist()
     tagged_ids = pairs.select(F.col(KEY).alias("__k")).distinct()
     untagged = features.join(tagged_ids, F.col(KEY) == F.col("__k"), "left_anti")
     scored = model.transform(untagged).select(KEY, vector_to_array("probability").alias("p"))

@@ -37,49 +37,60 @@ def document_lines(df: DataFrame, id_col: str | None = None) -> DataFrame:
     return df.select(F.to_json(wrapped, KEEP_NULLS).alias("value"))
 
 
-def pack_batches(sizes: np.ndarray, batch_rows: int, batch_bytes: int, start_batch: int = 0,
-                 open_rows: int = 0, open_bytes: int = 0) -> tuple[np.ndarray, int, int, int]:
-    """Greedy batch numbers for consecutive line sizes under a row cap and a byte cap.
-
-    A line that would overflow the open batch starts a new one; a line larger than the byte
-    cap forms a batch of its own. Boundaries are found with binary searches over cumulative
-    sizes, so the Python loop runs once per batch, not once per line. Returns the batch
-    numbers and the state of the last, still open batch (number, rows, bytes).
+def _packer_factory():
+    """Build the packing functions inside a function scope.
+
+    Spark ships such functions to Python workers by value, so the workers need only numpy and
+    pandas, not this package.
     """
-    n = len(sizes)
-    out = np.empty(n, dtype=np.int64)
-    cum = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-    batch, rows, used, i = start_batch, open_rows, open_bytes, 0
-    while i < n:
-        room_rows = batch_rows - rows
-        fits_bytes = int(np.searchsorted(cum, cum[i] + (batch_bytes - used), side="right")) - 1 - i
-        take = min(room_rows, fits_bytes, n - i)
-        if take <= 0:
-            if rows == 0:
-                take = 1
-            else:
+
+    def pack_batches(sizes: np.ndarray, batch_rows: int, batch_bytes: int, start_batch: int = 0,
+                     open_rows: int = 0, open_bytes: int = 0) -> tuple[np.ndarray, int, int, int]:
+        """Greedy batch numbers for consecutive line sizes under a row cap and a byte cap.
+
+        A line that would overflow the open batch starts a new one; a line larger than the byte
+        cap forms a batch of its own. Boundaries are found with binary searches over cumulative
+        sizes, so the Python loop runs once per batch, not once per line. Returns the batch
+        numbers and the state of the last, still open batch (number, rows, bytes).
+        """
+        n = len(sizes)
+        out = np.empty(n, dtype=np.int64)
+        cum = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        batch, rows, used, i = start_batch, open_rows, open_bytes, 0
+        while i < n:
+            room_rows = batch_rows - rows
+            fits_bytes = int(np.searchsorted(cum, cum[i] + (batch_bytes - used), side="right")) - 1 - i
+            take = min(room_rows, fits_bytes, n - i)
+            if take <= 0:
+                if rows == 0:
+                    take = 1
+                else:
+                    batch, rows, used = batch + 1, 0, 0
+                    continue
+            out[i:i + take] = batch
+            rows += take
+            used += int(cum[i + take] - cum[i])
+            i += take
+            if i < n:
                 batch, rows, used = batch + 1, 0, 0
-                continue
-        out[i:i + take] = batch
-        rows += take
-        used += int(cum[i + take] - cum[i])
-        i += take
-        if i < n:
-            batch, rows, used = batch + 1, 0, 0
-    return out, batch, rows, used
-
-
-def _greedy_batches(batch_rows: int, batch_bytes: int):
-    """Number the consecutive lines of one partition into batches under both caps."""
-
-    def assign(frames):
-        batch, rows, used = 0, 0, 0
-        for pdf in frames:
-            numbers, batch, rows, used = pack_batches(pdf["__bytes"].to_numpy(np.int64), batch_rows,
-                                                      batch_bytes, batch, rows, used)
-            yield pd.DataFrame({"value": pdf["value"], "batch": numbers})
-
-    return assign
+        return out, batch, rows, used
+
+    def greedy_batches(batch_rows: int, batch_bytes: int):
+        """Number the consecutive lines of one partition into batches under both caps."""
+
+        def assign(frames):
+            batch, rows, used = 0, 0, 0
+            for pdf in frames:
+                numbers, batch, rows, used = pack_batches(pdf["__bytes"].to_numpy(np.int64), batch_rows,
+                                                          batch_bytes, batch, rows, used)
+                yield pd.DataFrame({"value": pdf["value"], "batch": numbers})
+
+        return assign
+
+    return pack_batches, greedy_batches
+
+
+pack_batches, _greedy_batches = _packer_factory()
 
 
 def write_json_lines(spark: SparkSession, lines: DataFrame, path: str, *,
