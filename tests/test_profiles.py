@@ -84,7 +84,7 @@ def test_tag_suggestions_match_popularity_on_held_out_trainings(spark, sf_medium
 def test_suggestion_model_size_is_bounded():
     from docforge.plans import suggest
     assert suggest.feature_width(10) == suggest.NUM_FEATURES
-    big = suggest.feature_width(100_000)
-    assert 100_000 * big * 8 <= suggest.MODEL_BYTES_LIMIT and big >= suggest.MIN_FEATURES
+    big = suggest.feature_width(10_000)
+    assert 10_000 * big * 8 <= suggest.MODEL_BYTES_LIMIT and suggest.MIN_FEATURES <= big < suggest.NUM_FEATURES
     with pytest.raises(ValueError):
         suggest.feature_width(10**9)
