@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge import session
-from docforge.operators.joins import expand_children, lookup_parent
+from docforge.operators.joins import expand_children, flatten_hierarchy, lookup_parent
 from docforge.operators.normalize import normalize_types
 from docforge.operators.shape import rename_positional
 from docforge.plans import sources as src
@@ -51,8 +51,9 @@ def flatten_roles(category: DataFrame, subcategory: DataFrame, path: DataFrame)
     c = _prefixed(category.select(src.CATEGORY_COLUMNS), "c")
     s = _prefixed(subcategory.select(src.SUBCATEGORY_COLUMNS), "s")
     p = _prefixed(path.select(src.PATH_COLUMNS), "p")
-    with_category = lookup_parent(s, c, "s__job_role_category_id", "c__job_role_category_id")
-    return expand_children(with_category, p, "s__job_role_sub_category_id", "p__job_role_sub_category_id")
+    return flatten_hierarchy(s, c, p,
+                             middle_to_top=("s__job_role_category_id", "c__job_role_category_id"),
+                             middle_to_bottom=("s__job_role_sub_category_id", "p__job_role_sub_category_id"))
 
 
 def build_role_hierarchy(category: DataFrame, subcategory: DataFrame, path: DataFrame, *,

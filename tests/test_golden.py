@@ -143,3 +143,17 @@ def test_json_documents_keep_nulls(spark):
     rows = {r.docId: r.doc for r in to_json_documents(df, "id").collect()}
     assert rows[1] == '{"id":1,"s":null,"arr":[{"t":"a"},{"t":null}]}'
     assert rows[None] == '{"id":null,"s":"x","arr":null}'
+
+
+def test_latest_over_key_matches_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from docforge.operators.nesting import latest_over_key
+
+    df = spark.createDataFrame([("a", 1), ("a", None), ("b", None), (None, 5), (None, 7), ("c", 3)],
+                               "k string, v int")
+    got = sorted(map(tuple, latest_over_key(df, "k", "v", "m").select("k", "v", "m").collect()), key=str)
+    want = sorted(map(tuple, df.select("k", "v", F.max("v").over(Window.partitionBy("k")).alias("m"))
+                      .collect()), key=str)
+    assert got == want
