@@ -118,7 +118,7 @@ def test_pack_batches_matches_a_line_by_line_greedy_packer():
 
     from docforge.sinks.batched import pack_batches
 
-    def reference(sizes, cap_rows, cap_bytes):
+    def line_by_line(sizes, cap_rows, cap_bytes):
         out, batch, rows, used = [], 0, 0, 0
         for s in sizes:
             if rows and (rows + 1 > cap_rows or used + s > cap_bytes):
@@ -134,8 +134,8 @@ def test_pack_batches_matches_a_line_by_line_greedy_packer():
             sizes[rng.integers(0, len(sizes))] = 5000
         cap_rows, cap_bytes = int(rng.integers(1, 12)), int(rng.integers(50, 1500))
         got, *_ = pack_batches(sizes.astype(np.int64), cap_rows, cap_bytes)
-        assert list(got) == reference(list(sizes), cap_rows, cap_bytes)
+        assert list(got) == line_by_line(list(sizes), cap_rows, cap_bytes)
         half = len(sizes) // 2
         first, b, r, u = pack_batches(sizes[:half].astype(np.int64), cap_rows, cap_bytes)
         second, *_ = pack_batches(sizes[half:].astype(np.int64), cap_rows, cap_bytes, b, r, u)
-        assert list(first) + list(second) == reference(list(sizes), cap_rows, cap_bytes)
+        assert list(first) + list(second) == line_by_line(list(sizes), cap_rows, cap_bytes)
