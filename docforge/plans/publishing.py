@@ -35,12 +35,13 @@ def publish_role_hierarchy(spark: SparkSession, source_dir: str, root: str | Non
                            ) -> tuple[DataFrame, PublishResult]:
     """Build the hierarchy documents and publish them with ``jobRolePathId`` as document id.
 
-    Only the result must have rows (an empty path table still publishes). Returns the built
-    documents and the publish outcome.
+    Only the result must have rows (an empty path table still publishes). Each write batch
+    holds at most 1,000 documents and 5 MB of document JSON. Returns the built documents and
+    the publish outcome.
     """
     docs = hierarchy.role_hierarchy_frame(spark, source_dir)
     coll = Collection(spark, collections_root(spark, root), ROLE_HIERARCHY)
-    return docs, coll.publish(docs, id_col=hierarchy.HIERARCHY_ID)
+    return docs, coll.publish(docs, id_col=hierarchy.HIERARCHY_ID, batch_bytes=HIERARCHY_BATCH_BYTES)
 
 
 def publish_course_catalog(spark: SparkSession, source_dir: str, root: str | None = None, *,

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from docforge.operators.documents import KEEP_NULLS
 from docforge.sinks import files
@@ -76,14 +76,18 @@ def _packer_factory():
         return out, batch, rows, used
 
     def greedy_batches(batch_rows: int, batch_bytes: int):
-        """Number the consecutive lines of one partition into batches under both caps."""
+        """Number the consecutive rows of one partition into batches under both caps.
+
+        Rows carry their size in ``__bytes``; the output keeps every other column and adds
+        ``batch``.
+        """
 
         def assign(frames):
             batch, rows, used = 0, 0, 0
             for pdf in frames:
                 numbers, batch, rows, used = pack_batches(pdf["__bytes"].to_numpy(np.int64), batch_rows,
                                                           batch_bytes, batch, rows, used)
-                yield pd.DataFrame({"value": pdf["value"], "batch": numbers})
+                yield pdf.drop(columns="__bytes").assign(batch=numbers)
 
         return assign
 
@@ -93,6 +97,23 @@ def _packer_factory():
 pack_batches, _greedy_batches = _packer_factory()
 
 
+def assign_batches(sized: DataFrame, batch_rows: int, batch_bytes: int) -> DataFrame:
+    """Add ``batch``: consecutive rows of each partition packed under a row and a byte cap.
+
+    ``sized`` carries each row's size in ``__bytes`` (dropped from the result). Nothing is
+    shuffled; the packing runs as an Arrow-batched pandas step that only sums sizes.
+    """
+    fields = [f for f in sized.schema.fields if f.name != "__bytes"]
+    schema = StructType(fields + [StructField("batch", LongType(), False)])
+    return sized.mapInPandas(_greedy_batches(batch_rows, batch_bytes), schema)
+
+
+def document_bytes_column(df: DataFrame):
+    """Size of each row as a JSON document line (NULL fields included), in UTF-8 bytes."""
+    return (F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), KEEP_NULLS)) + 1
+            ).cast("long")
+
+
 def write_json_lines(spark: SparkSession, lines: DataFrame, path: str, *,
                      batch_rows: int = DEFAULT_BATCH_ROWS, batch_bytes: int | None = None) -> str:
     """Write a ``value`` text column as JSON-lines files under ``path``; returns ``path``.
@@ -107,8 +128,7 @@ def write_json_lines(spark: SparkSession, lines: DataFrame, path: str, *,
             lines.select("value").write.option("maxRecordsPerFile", batch_rows).text(staging)
         else:
             sized = lines.select("value", (F.octet_length("value") + 1).cast("long").alias("__bytes"))
-            schema = StructType([StructField("value", StringType()), StructField("batch", LongType())])
-            packed = sized.mapInPandas(_greedy_batches(batch_rows, batch_bytes), schema)
+            packed = assign_batches(sized, batch_rows, batch_bytes)
             packed.write.partitionBy("batch").option("maxRecordsPerFile", batch_rows).text(staging)
         files.rename(spark, staging, path)
     except BaseException:

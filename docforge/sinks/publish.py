@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from docforge.operators.documents import dedupe_by_id
 from docforge.sinks import files
+from docforge.sinks.batched import assign_batches, document_bytes_column
 
 #: Rows per data file of a published version, the bulk-write batch size of the collections.
 DEFAULT_BATCH_ROWS = 1000
@@ -81,7 +82,10 @@ class Collection:
         version = st.get(which) if st else None
         if version is None:
             raise LookupError(f"collection {self.name!r} has no {which} version")
-        return self.spark.read.parquet(self.version_path(version))
+        return self._read_version(version)
+
+    def _read_version(self, version: str) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.version_path(version))
 
     def register_views(self, state: dict | None = None) -> None:
         """Expose the stable name and ``<name>_prev`` as temporary views of this session."""
@@ -91,7 +95,7 @@ class Collection:
             if version is None:
                 self.spark.catalog.dropTempView(view)
             else:
-                self.spark.read.parquet(self.version_path(version)).createOrReplaceTempView(view)
+                self._read_version(version).createOrReplaceTempView(view)
 
     # -- changes -------------------------------------------------------------------------
     def _append_log(self, action: str, current: str | None, previous: str | None,
@@ -103,16 +107,26 @@ class Collection:
         files.write_text_once(self.spark, f"{self.location}/_log/{seq:012d}.json", json.dumps(entry))
         return entry
 
-    def write_version(self, df: DataFrame, *, batch_rows: int = DEFAULT_BATCH_ROWS) -> tuple[str, int]:
+    def write_version(self, df: DataFrame, *, batch_rows: int = DEFAULT_BATCH_ROWS,
+                      batch_bytes: int | None = None) -> tuple[str, int]:
         """Write ``df`` as a new immutable version; returns its name and row count.
 
-        The row count is observed during the write itself, so the data is computed once.
+        Every data file is one write batch of at most ``batch_rows`` documents and, with
+        ``batch_bytes``, at most that many bytes of document JSON (a larger document is a batch
+        of its own). The row count is observed during the write itself, so the data is
+        computed once.
         """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         written = Observation(f"written_{uuid.uuid4().hex[:8]}")
-        (df.observe(written, F.count(F.lit(1)).alias("n"))
-         .write.mode("errorifexists").option("maxRecordsPerFile", batch_rows)
-         .parquet(self.version_path(version)))
+        observed = df.observe(written, F.count(F.lit(1)).alias("n"))
+        writer_input = observed
+        partition_by: list[str] = []
+        if batch_bytes is not None:
+            writer_input = assign_batches(observed.withColumn("__bytes", document_bytes_column(observed)),
+                                          batch_rows, batch_bytes)
+            partition_by = ["batch"]
+        (writer_input.write.mode("errorifexists").partitionBy(*partition_by)
+         .option("maxRecordsPerFile", batch_rows).parquet(self.version_path(version)))
         return version, int(written.get["n"])
 
     def switch_to(self, version: str, n_rows: int | None, action: str = "publish",
@@ -126,7 +140,7 @@ class Collection:
 
     def publish(self, df: DataFrame, *, required: Mapping[str, DataFrame] | None = None,
                 id_col: str | None = None, batch_rows: int = DEFAULT_BATCH_ROWS,
-                note: str | None = None) -> PublishResult:
+                batch_bytes: int | None = None, note: str | None = None) -> PublishResult:
         """Fully refresh the collection with ``df``.
 
         ``required`` names inputs that must have rows, checked in order before anything is
@@ -150,7 +164,7 @@ class Collection:
             metrics.append(F.sum(F.col(id_col).isNull().cast("long")).alias("n_null_id"))
         observed = df.observe(built, *metrics)
         to_write = dedupe_by_id(observed, id_col) if id_col is not None else observed
-        version, n_written = self.write_version(to_write, batch_rows=batch_rows)
+        version, n_written = self.write_version(to_write, batch_rows=batch_rows, batch_bytes=batch_bytes)
         stats = built.get
         result.n_result_rows = int(stats["n"])
         result.n_written = n_written

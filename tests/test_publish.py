@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docforge.plans import publishing
 from docforge.sinks.batched import document_lines, read_json_lines, write_json_lines
 from docforge.sinks.publish import Collection, upsert
+from tests.oracle import spark_multiset
 
 
 def _rows(df):
@@ -139,3 +140,27 @@ def test_pack_batches_matches_a_line_by_line_greedy_packer():
         first, b, r, u = pack_batches(sizes[:half].astype(np.int64), cap_rows, cap_bytes)
         second, *_ = pack_batches(sizes[half:].astype(np.int64), cap_rows, cap_bytes, b, r, u)
         assert list(first) + list(second) == line_by_line(list(sizes), cap_rows, cap_bytes)
+
+
+def test_published_versions_respect_row_and_byte_caps(spark, sf_small, scratch):
+    from docforge.plans import hierarchy
+    from docforge.sinks.batched import document_bytes_column
+
+    docs = hierarchy.role_hierarchy_frame(spark, sf_small)
+    coll = Collection(spark, scratch, "capped")
+    result = coll.publish(docs, batch_rows=40, batch_bytes=30000)
+    assert result.published
+    served = coll.read()
+    assert served.columns == docs.columns
+    assert spark_multiset(served) == spark_multiset(docs)
+    version = coll.version_path(result.version)
+    n_files = 0
+    for folder, _, names in os.walk(version):
+        for name in names:
+            if name.endswith(".parquet"):
+                part = spark.read.parquet(os.path.join(folder, name))
+                stats = part.agg(F.count(F.lit(1)).alias("n"), F.sum(document_bytes_column(part)).alias("b")).first()
+                assert stats.n <= 40
+                assert stats.b <= 30000 or stats.n == 1
+                n_files += 1
+    assert n_files >= 2
