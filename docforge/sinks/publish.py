@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -30,6 +31,8 @@ from docforge.operators.documents import dedupe_by_id
 from docforge.sinks import files
 from docforge.sinks.batched import assign_batches, document_bytes_column
 
+log = logging.getLogger(__name__)
+
 #: Rows per data file of a published version, the bulk-write batch size of the collections.
 DEFAULT_BATCH_ROWS = 1000
 
@@ -157,6 +160,7 @@ class Collection:
             result.input_rows[name] = has_rows
             if not has_rows:
                 result.skip_reason = name
+                log.info("collection %s: skipped, required input %s is empty", self.name, name)
                 return result
         built = Observation(f"built_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
@@ -173,10 +177,15 @@ class Collection:
         result.version = version
         if result.n_result_rows == 0:
             result.skip_reason = "result"
+            log.info("collection %s: skipped, the result is empty", self.name)
             return result
         entry = self.switch_to(version, n_written, note=note)
         result.previous_version = entry["previous"]
         result.published = True
+        log.info("collection %s: published version %s (%d rows built, %d written, %s without id); "
+                 "previous is %s", self.name, version, result.n_result_rows, n_written,
+                 result.n_without_id if result.n_without_id is not None else "no id column",
+                 result.previous_version)
         return result
 
     def rollback(self) -> dict:
@@ -193,6 +202,7 @@ class Collection:
         before_target = earlier[-1]["previous"] if earlier else None
         entry = self._append_log("rollback", target, before_target, None, state=st)
         self.register_views(entry)
+        log.info("collection %s: rolled back to version %s; previous is %s", self.name, target, before_target)
         return entry
 
 
@@ -218,6 +228,8 @@ def upsert(collection: Collection, updates: DataFrame, key: str) -> PublishResul
         merged = kept.unionByName(incoming)
     result = collection.publish(merged)
     result.n_without_id = int(observed_nulls.get["n"] or 0)
+    log.info("keyed table %s: merged by %s; %d incoming rows without a key were not merged",
+             collection.name, key, result.n_without_id)
     return result
 
 
