@@ -68,6 +68,8 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
 
     The text is written to a hidden temporary name and then renamed, so readers never see a
     partial file; if another writer created ``path`` first, this raises ``FileExistsError``.
+    HDFS refuses a rename onto an existing file, which makes the check atomic there; on a local
+    file system the existence check and the rename are two steps.
     """
     folder, name = path.rsplit("/", 1)
     tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"

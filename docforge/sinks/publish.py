@@ -11,8 +11,8 @@ name at it and the previous name at the version it replaces. Readers resolve the
 newest log entry, so they see the old collection until the switch and never a half-written one.
 A failed or stopped write leaves no log entry; a rerun writes a fresh version and needs no
 clean-up, and leftovers of the failed attempt are never served. Rollback appends an entry that
-points the names back; it writes no data. One writer per collection is assumed; a second writer
-racing for the same log entry fails instead of overwriting it.
+points the names back; it writes no data. Log entries are created once and never overwritten;
+a publisher that loses a race for an entry re-reads the state and appends after the winner.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -33,6 +34,9 @@ from docforge.sinks.batched import assign_batches, document_bytes_column
 
 log = logging.getLogger(__name__)
 
+#: How often a switch is retried when another publisher appends a log entry concurrently.
+SWITCH_ATTEMPTS = 20
+
 #: Rows per data file of a published version, the bulk-write batch size of the collections.
 DEFAULT_BATCH_ROWS = 1000
 
@@ -134,10 +138,21 @@ class Collection:
 
     def switch_to(self, version: str, n_rows: int | None, action: str = "publish",
                   note: str | None = None) -> dict:
-        """Point the stable name at ``version`` and the previous name at the current one."""
-        st = self.state()
-        entry = self._append_log(action, version, st.get("current") if st else None, n_rows, note,
-                                 state=st or {})
+        """Point the stable name at ``version`` and the previous name at the current one.
+
+        If another publisher appends a log entry at the same moment, the state is read again
+        and the switch retried on top of it, so the last switch wins and no entry is lost.
+        """
+        for attempt in range(SWITCH_ATTEMPTS):
+            st = self.state()
+            try:
+                entry = self._append_log(action, version, st.get("current") if st else None, n_rows, note,
+                                         state=st or {})
+                break
+            except FileExistsError:
+                if attempt == SWITCH_ATTEMPTS - 1:
+                    raise
+                time.sleep(0.05 * (attempt + 1))
         self.register_views(entry)
         return entry
 

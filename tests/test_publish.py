@@ -164,3 +164,15 @@ def test_published_versions_respect_row_and_byte_caps(spark, sf_small, scratch):
                 assert stats.b <= 30000 or stats.n == 1
                 n_files += 1
     assert n_files >= 2
+
+
+def test_concurrent_switches_all_land(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    coll = Collection(spark, scratch, "raced")
+    versions = [coll.write_version(spark.range(i + 1))[0] for i in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda v: coll.switch_to(v, None), versions))
+    seqs = [e["seq"] for e in coll.history()]
+    assert seqs == [1, 2, 3, 4]
+    assert {e["current"] for e in coll.history()} == set(versions)
