@@ -69,7 +69,7 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     The text is written to a hidden temporary name and then renamed, so readers never see a
     partial file; if another writer created ``path`` first, this raises ``FileExistsError``.
     HDFS refuses a rename onto an existing file, which makes the check atomic there; on a local
-    file system the existence check and the rename are two steps.
+    file system the file is published with a hard link, which also fails if the name exists.
     """
     folder, name = path.rsplit("/", 1)
     tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
@@ -80,6 +80,23 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     _, d = _fs_path(spark, path)
+    if fs.getScheme() == "file":
+        _link_local(spark, fs, t, d, path)
+        return
     if fs.exists(d) or not fs.rename(t, d):
         fs.delete(t, False)
         raise FileExistsError(path)
+
+
+def _link_local(spark: SparkSession, fs, tmp, dst, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    source = fs.pathToFile(tmp).toPath()
+    target = fs.pathToFile(dst).toPath()
+    try:
+        jvm.java.nio.file.Files.createLink(target, source)
+    except Exception as exc:
+        if "FileAlreadyExists" in str(exc):
+            raise FileExistsError(path) from exc
+        raise
+    finally:
+        fs.delete(tmp, False)

@@ -76,9 +76,8 @@ def test_join_and_nesting_properties(spark, parents, children, partitions):
     nested = nest_children(c, "ck", ["cv"], "items")
     attached = attach_children(p, nested, "pk", "ck")
     assert attached.count() == len(parents)
-    matched = {k for k, _ in parents if k is not None}
     exploded = attached.select(F.explode("items").alias("i")).count()
-    assert exploded == sum(1 for k, _ in children if k in matched)
+    assert exploded == sum(sum(1 for ck, _ in children if ck == pk) for pk, _ in parents if pk is not None)
     looked_up = lookup_parent(c, p, "ck", "pk")
     assert looked_up.count() == sum(max(1, sum(1 for k, _ in parents if k == ck and k is not None))
                                     for ck, _ in children)
