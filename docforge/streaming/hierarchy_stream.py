@@ -3,8 +3,9 @@
 Sub-categories and categories are static. Each micro-batch of path rows is stored in a folder
 named after its epoch (overwritten if the epoch is replayed, so it counts once). The documents
 of every sub-category the batch touches are then rebuilt from all stored paths of that
-sub-category and replace its earlier documents: a childless sub-category's single row with
-NULL path fields is retracted as soon as its first path arrives.
+sub-category and replace its earlier documents in a bucketed table, which rewrites only the
+hash buckets those sub-categories fall in. A childless sub-category's single row with NULL path
+fields is retracted as soon as its first path arrives.
 """
 
 from __future__ import annotations
@@ -16,18 +17,20 @@ from docforge import session
 from docforge.plans import hierarchy
 from docforge.plans import sources as src
 from docforge.sinks import files
-from docforge.sinks.publish import Collection, replace_groups
+from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.sources import read_table_stream
 
 
 class PathStreamHierarchy:
-    def __init__(self, spark: SparkSession, category: DataFrame, subcategory: DataFrame, work: str):
+    def __init__(self, spark: SparkSession, category: DataFrame, subcategory: DataFrame, work: str,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.category = category
         self.subcategory = subcategory
         self.work = work.rstrip("/")
         self.paths_folder = f"{self.work}/paths"
-        self.documents = Collection(spark, self.work, "hierarchy_documents")
+        self.documents = BucketedTable(spark, f"{self.work}/hierarchy_documents", "jobRoleSubCategoryId", buckets)
+        self.staging = f"{self.work}/_staging"
         self.checkpoint = f"{self.work}/checkpoint"
 
     def _paths_seen(self, schema) -> DataFrame:
@@ -36,9 +39,9 @@ class PathStreamHierarchy:
         return self.spark.read.schema(schema).parquet(self.paths_folder)
 
     def initialize(self, path_schema) -> None:
-        if self.documents.state() is None:
+        if not self.documents.exists():
             no_paths = self.spark.createDataFrame([], path_schema)
-            self.documents.publish(hierarchy.build_role_hierarchy(self.category, self.subcategory, no_paths))
+            self.documents.write_all(hierarchy.build_role_hierarchy(self.category, self.subcategory, no_paths))
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(src.PATH_COLUMNS)
@@ -46,17 +49,15 @@ class PathStreamHierarchy:
         touched = (batch.select(F.col("job_role_sub_category_id").alias("__t"))
                    .where(F.col("__t").isNotNull()).distinct())
         paths = self._paths_seen(batch.schema).select(src.PATH_COLUMNS)
-        if self.documents.state() is None:
-            self.documents.publish(hierarchy.build_role_hierarchy(self.category, self.subcategory, paths),
-                                   note=f"epoch={epoch_id}")
+        if not self.documents.exists():
+            self.documents.write_all(hierarchy.build_role_hierarchy(self.category, self.subcategory, paths))
             return
         if touched.isEmpty():
             return
         subs = self.subcategory.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
         paths = paths.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
         rebuilt = hierarchy.build_role_hierarchy(self.category, subs, paths)
-        replace_groups(self.documents, rebuilt, touched.select(F.col("__t").cast("long")),
-                       "jobRoleSubCategoryId", note=f"epoch={epoch_id}")
+        self.documents.replace_keys(rebuilt, touched.select(F.col("__t").cast("long")), self.staging)
 
     def run(self, path_stream: DataFrame) -> None:
         """Process every path row available now, then stop; resumes from the checkpoint.
@@ -70,7 +71,7 @@ class PathStreamHierarchy:
         self.initialize(path_stream.schema)
 
     def held_documents(self) -> DataFrame:
-        return self.documents.read()
+        return self.documents.read().select(hierarchy.HIERARCHY_FIELDS)
 
 
 def role_path_stream_hierarchy(spark: SparkSession, source_dir: str, work: str | None = None, *,

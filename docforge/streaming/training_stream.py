@@ -3,8 +3,8 @@
 The state store keeps, per training id, the greatest ``struct(update_date, row)`` seen so far
 (NULL update times count lowest; ties are broken by the row itself, so replays choose the same
 row). Each micro-batch emits the ids whose latest row changed, and ``foreachBatch`` replaces
-those ids in a keyed table published as a new version, so the keyed output is updated in place
-for readers and a replayed batch changes nothing.
+those ids in a bucketed keyed table, rewriting only the buckets they fall in. The keyed output
+is updated in place, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,23 +14,22 @@ from pyspark.sql import functions as F
 
 from docforge import session
 from docforge.plans import sources as src
-from docforge.sinks.publish import Collection, upsert
+from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.sources import read_table_stream
 
 KEY = "training_object_id"
 
 
 class TrainingLatestStream:
-    def __init__(self, spark: SparkSession, work: str):
+    def __init__(self, spark: SparkSession, work: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.work = work.rstrip("/")
-        self.table = Collection(spark, self.work, "training_latest")
+        self.table = BucketedTable(spark, f"{self.work}/training_latest", KEY, buckets)
+        self.staging = f"{self.work}/_staging"
         self.checkpoint = f"{self.work}/checkpoint"
 
     def apply_batch(self, changed: DataFrame, epoch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        upsert(self.table, changed, KEY)
+        self.table.replace_keys(changed, changed.select(KEY), self.staging)
 
     def run(self, training_stream: DataFrame) -> None:
         cols = [c for c in src.TRAINING_COLUMNS if c != KEY]
