@@ -62,3 +62,31 @@ def test_training_stream_keeps_latest(spark, sf_small, scratch):
     best = t.groupBy("training_object_id").agg(F.max("update_date").alias("m"))
     got = {r.training_object_id: r.update_date for r in held.collect()}
     assert got == {r.training_object_id: r.m for r in best.collect()}
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    from docforge.sinks.bucketed import BUCKET, BucketedTable
+
+    table = BucketedTable(spark, f"{scratch}/keyed", "k", buckets=8)
+    base = spark.range(0, 200).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    table.write_all(base)
+
+    def files_by_bucket():
+        out = {}
+        for folder in os.listdir(table.location):
+            if folder.startswith(f"{BUCKET}="):
+                out[folder] = sorted(os.listdir(os.path.join(table.location, folder)))
+        return out
+
+    before = files_by_bucket()
+    update = spark.createDataFrame([(3, "new"), (3, "newer"), (500, "added")], "k long, v string")
+    table.replace_keys(update, update.select("k"), f"{scratch}/staging")
+    after = files_by_bucket()
+    touched = {f"{BUCKET}={r[0]}" for r in update.select(table.bucket_of(F.col("k"))).distinct().collect()}
+    assert all(after[b] == before[b] for b in before if b not in touched)
+    assert any(after.get(b) != before.get(b) for b in touched)
+    rows = {(r.k, r.v) for r in table.read().collect()}
+    assert (3, "new") in rows and (3, "newer") in rows and (3, "old") not in rows and (500, "added") in rows
+    assert len(rows) == 202
