@@ -73,21 +73,20 @@ def course_catalog_documents(spark: SparkSession, source_dir: str, root: str | N
     """Catalogue documents, published as a side effect; returns the rows now being served."""
     docs, result = publish_course_catalog(spark, source_dir, root)
     if result.published:
-        return Collection(spark, collections_root(spark, root), COURSE_CATALOG).read()
+        return Collection(spark, collections_root(spark, root), COURSE_CATALOG).read_version(result.version)
     return docs
 
 
 def role_hierarchy_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The hierarchy collection as readers see it after a publish: one document per path id."""
     _, result = publish_role_hierarchy(spark, source_dir, root)
-    coll = Collection(spark, collections_root(spark, root), ROLE_HIERARCHY)
-    return coll.read()
+    return Collection(spark, collections_root(spark, root), ROLE_HIERARCHY).served_after(result)
 
 
 def course_catalog_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The catalogue collection as readers see it after a full-refresh publish."""
-    publish_course_catalog(spark, source_dir, root)
-    return Collection(spark, collections_root(spark, root), COURSE_CATALOG).read()
+    _, result = publish_course_catalog(spark, source_dir, root)
+    return Collection(spark, collections_root(spark, root), COURSE_CATALOG).served_after(result)
 
 
 _ALL_SCHEMA = StructType([

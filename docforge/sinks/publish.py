@@ -89,11 +89,17 @@ class Collection:
         version = st.get(which) if st else None
         if version is None:
             raise LookupError(f"collection {self.name!r} has no {which} version")
-        return self._read_version(version)
+        return self.read_version(version)
 
-    def _read_version(self, version: str) -> DataFrame:
+    def read_version(self, version: str) -> DataFrame:
+        """The rows of one version, whatever the names currently point at."""
         return self.spark.read.option("recursiveFileLookup", "true").parquet(self.version_path(version))
 
+    def served_after(self, result: PublishResult) -> DataFrame:
+        """What the stable name served right after ``result``: its version if it published, else
+        the current one. Unlike :meth:`read`, unaffected by a later publish of another writer."""
+        return self.read_version(result.version) if result.published else self.read()
+
     def register_views(self, state: dict | None = None) -> None:
         """Expose the stable name and ``<name>_prev`` as temporary views of this session."""
         st = state if state is not None else (self.state() or {})
@@ -102,7 +108,7 @@ class Collection:
             if version is None:
                 self.spark.catalog.dropTempView(view)
             else:
-                self._read_version(version).createOrReplaceTempView(view)
+                self.read_version(version).createOrReplaceTempView(view)
 
     # -- changes -------------------------------------------------------------------------
     def _append_log(self, action: str, current: str | None, previous: str | None,

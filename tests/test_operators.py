@@ -99,3 +99,13 @@ def test_normalize_is_idempotent(spark, rows):
 
 def test_sources_module_lists_columns():
     assert len(src.TRAINING_COLUMNS) == 27 and len(src.PATH_COLUMNS) == 9
+
+
+def test_readers_take_other_file_formats(spark, sf_small, scratch):
+    t = read_table(spark, table_path(sf_small, "role_category"))
+    t.write.json(f"{scratch}/as_json")
+    t.select("job_role_category_id", "job_role_category_name").write.option("header", "true").csv(f"{scratch}/as_csv")
+    back_json = read_table(spark, f"{scratch}/as_json", fmt="json", view="cat_json")
+    back_csv = read_table(spark, f"{scratch}/as_csv", fmt="csv", options={"header": "true"})
+    assert back_json.count() == back_csv.count() == t.count()
+    assert spark.table("cat_json").count() == t.count()
