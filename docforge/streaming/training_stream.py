@@ -21,7 +21,7 @@ KEY = "training_object_id"
 
 
 class TrainingLatestStream:
-    def __init__(self, spark: SparkSession, work: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, work: str, buckets: int | None = DEFAULT_BUCKETS):
         self.spark = spark
         self.work = work.rstrip("/")
         self.table = BucketedTable(spark, f"{self.work}/training_latest", KEY, buckets)

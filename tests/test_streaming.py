@@ -90,3 +90,14 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     rows = {(r.k, r.v) for r in table.read().collect()}
     assert (3, "new") in rows and (3, "newer") in rows and (3, "old") not in rows and (500, "added") in rows
     assert len(rows) == 202
+
+
+def test_bucket_count_is_sized_once_from_first_contents(spark, scratch):
+    from docforge.sinks.bucketed import BucketedTable, bucket_count
+
+    assert bucket_count(0) == 4 and bucket_count(10**6) == 8 and bucket_count(10**12) == 4096
+    table = BucketedTable(spark, f"{scratch}/sized", "k")
+    table.write_all(spark.range(0, 1000).select(F.col("id").alias("k")))
+    assert table.buckets == 4
+    reopened = BucketedTable(spark, f"{scratch}/sized", "k")
+    assert reopened.buckets == 4 and reopened.read().count() == 1000
