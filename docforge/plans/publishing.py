@@ -3,6 +3,8 @@ JSON lines, and report the publish gate."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -17,7 +19,10 @@ from docforge.sinks.batched import (
     read_json_lines,
     write_json_lines,
 )
-from docforge.sinks.publish import Collection, PublishResult, upsert
+from docforge.sinks.bucketed import BucketedTable
+from docforge.sinks.publish import Collection, PublishResult
+
+log = logging.getLogger(__name__)
 
 ROLE_HIERARCHY = "role_hierarchy"
 COURSE_CATALOG = "course_catalog"
@@ -188,8 +193,13 @@ def catalog_changed_since(spark: SparkSession, source_dir: str, since: str = DEF
 
 
 def hierarchy_upsert_by_path_id(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the hierarchy documents into a new keyed table by path id; returns the table."""
-    root = root or session.fresh_folder(spark, "keyed")
-    table = Collection(spark, root, "role_hierarchy_by_path")
-    upsert(table, hierarchy.role_hierarchy_frame(spark, source_dir), hierarchy.HIERARCHY_ID)
-    return table.read()
+    """Merge the hierarchy documents into a new keyed table by path id; returns the table.
+
+    Documents without a path id are not merged; their number is logged. Rerunning the merge
+    replaces the same documents and adds no rows.
+    """
+    root = (root or session.fresh_folder(spark, "keyed")).rstrip("/")
+    table = BucketedTable(spark, f"{root}/role_hierarchy_by_path", hierarchy.HIERARCHY_ID)
+    without_id = table.upsert(hierarchy.role_hierarchy_frame(spark, source_dir), f"{root}/_staging")
+    log.info("keyed table %s: %d documents without a path id were not merged", table.location, without_id)
+    return table.read().select(hierarchy.HIERARCHY_FIELDS)

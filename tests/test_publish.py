@@ -176,3 +176,24 @@ def test_concurrent_switches_all_land(spark, scratch):
     seqs = [e["seq"] for e in coll.history()]
     assert seqs == [1, 2, 3, 4]
     assert {e["current"] for e in coll.history()} == set(versions)
+
+
+def test_bucketed_upsert_is_idempotent(spark, scratch):
+    from docforge.sinks.bucketed import BucketedTable
+
+    table = BucketedTable(spark, f"{scratch}/by_id_bucketed", "id")
+    assert table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), f"{scratch}/st") == 0
+    update = spark.createDataFrame([(2, "B"), (3, "c"), (None, "n"), (3, "a")], "id int, v string")
+    assert table.upsert(update, f"{scratch}/st") == 1
+    after = _rows(table.read())
+    assert after == [(1, "a"), (2, "B"), (3, "c")]
+    table.upsert(update, f"{scratch}/st")
+    assert _rows(table.read()) == after
+
+
+def test_hierarchy_upsert_rerun_adds_no_rows(spark, sf_small, scratch):
+    first = publishing.hierarchy_upsert_by_path_id(spark, sf_small, scratch)
+    n, ids = first.count(), {r[0] for r in first.select("jobRolePathId").collect()}
+    again = publishing.hierarchy_upsert_by_path_id(spark, sf_small, scratch)
+    assert again.count() == n == len(ids)
+    assert {r[0] for r in again.select("jobRolePathId").collect()} == ids
