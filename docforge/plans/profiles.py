@@ -71,4 +71,5 @@ def tag_cardinality_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     tags = src.load(spark, source_dir, src.TRAINING_TAXONOMY_TAG).where(F.col("tag_type_tag_lineage").isNotNull())
     return (tags.groupBy(tag_type(F.col("tag_type_tag_lineage")).alias("tag_type"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("tag_type_tag_lineage", DISTINCT_RSD).cast("long").alias("approx_distinct_tags")))
+                 F.approx_count_distinct("tag_type_tag_lineage", DISTINCT_RSD).cast("long")
+                 .alias("approx_distinct_tags")))

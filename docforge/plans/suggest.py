@@ -93,7 +93,8 @@ def suggest_tags(training: DataFrame, tags: DataFrame, *, top_k: int = TOP_K) ->
     exploded = ranked.select(KEY, F.posexplode("best").alias("pos", "b")).select(
         KEY, (F.col("pos") + 1).alias("rank"), F.col("b.label").cast("double").alias("label"),
         (-F.col("b.neg")).alias("score"))
-    named = IndexToString(inputCol="label", outputCol="suggested_tag", labels=indexer.labelsArray[0]).transform(exploded)
+    names = IndexToString(inputCol="label", outputCol="suggested_tag", labels=indexer.labelsArray[0])
+    named = names.transform(exploded)
     return named.select(KEY, "rank", "suggested_tag", "score")
 
 

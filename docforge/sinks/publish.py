@@ -262,7 +262,8 @@ def replace_groups(collection: Collection, rebuilt: DataFrame, touched: DataFram
     With ``include_null_group`` the rows whose key is NULL count as one more touched group.
     """
     current = collection.read()
-    touched_keys = touched.select(F.col(touched.columns[0]).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    touched_keys = (touched.select(F.col(touched.columns[0]).alias("__k"))
+                    .where(F.col("__k").isNotNull()).distinct())
     kept = current.join(touched_keys, F.col(key) == F.col("__k"), "left_anti")
     if include_null_group:
         kept = kept.where(F.col(key).isNotNull())

@@ -41,7 +41,8 @@ class PathStreamHierarchy:
     def initialize(self, path_schema) -> None:
         if not self.documents.exists():
             no_paths = self.spark.createDataFrame([], path_schema)
-            self.documents.write_all(hierarchy.build_role_hierarchy(self.category, self.subcategory, no_paths), self.staging)
+            docs = hierarchy.build_role_hierarchy(self.category, self.subcategory, no_paths)
+            self.documents.write_all(docs, self.staging)
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select(src.PATH_COLUMNS)
@@ -50,7 +51,8 @@ class PathStreamHierarchy:
                    .where(F.col("__t").isNotNull()).distinct())
         paths = self._paths_seen(batch.schema).select(src.PATH_COLUMNS)
         if not self.documents.exists():
-            self.documents.write_all(hierarchy.build_role_hierarchy(self.category, self.subcategory, paths), self.staging)
+            docs = hierarchy.build_role_hierarchy(self.category, self.subcategory, paths)
+            self.documents.write_all(docs, self.staging)
             return
         if touched.isEmpty():
             return
