@@ -197,3 +197,20 @@ def test_hierarchy_upsert_rerun_adds_no_rows(spark, sf_small, scratch):
     again = publishing.hierarchy_upsert_by_path_id(spark, sf_small, scratch)
     assert again.count() == n == len(ids)
     assert {r[0] for r in again.select("jobRolePathId").collect()} == ids
+
+
+def test_refresh_records_its_change_boundary(spark, sf_small, scratch):
+    from docforge.plans import catalog, changes
+
+    training, tags = catalog.catalog_sources(spark, sf_small)
+    boundary = "2025-07-01 00:00:00"
+    old = F.col("update_date") < F.to_timestamp_ntz(F.lit(boundary))
+    before = old | F.col("update_date").isNull()
+    publishing.publish_course_catalog(spark, sf_small, scratch, training=training.where(before),
+                                      tags=tags.where(before))
+    coll = Collection(spark, scratch, publishing.COURSE_CATALOG)
+    assert changes.last_change_boundary(coll) is None
+    result = changes.refresh_catalog(coll, training, tags, boundary)
+    assert result.published
+    assert changes.last_change_boundary(coll) == boundary
+    assert spark_multiset(coll.read()) == spark_multiset(catalog.build_course_catalog(training, tags))
