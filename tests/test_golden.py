@@ -157,3 +157,21 @@ def test_latest_over_key_matches_a_window(spark):
     want = sorted(map(tuple, df.select("k", "v", F.max("v").over(Window.partitionBy("k")).alias("m"))
                       .collect()), key=str)
     assert got == want
+
+
+def test_latest_training_versions_against_brute_force(spark, sf_medium):
+    from docforge.plans import publishing
+    from tests.oracle import canon
+
+    docs = catalog.course_catalog_frame(spark, sf_medium).collect()
+    by_id = {}
+    for d in docs:
+        if d.trainingObjectId is not None:
+            by_id.setdefault(d.trainingObjectId, []).append(d)
+    latest = publishing.latest_training_versions(spark, sf_medium).collect()
+    assert len(latest) == len(by_id)
+    for row in latest:
+        candidates = by_id[row.trainingObjectId]
+        best = max((c.updateDate or "") for c in candidates)
+        assert (row.updateDate or "") == best
+        assert canon(row) in {canon(c) for c in candidates}
