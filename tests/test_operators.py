@@ -109,3 +109,12 @@ def test_readers_take_other_file_formats(spark, sf_small, scratch):
     back_csv = read_table(spark, f"{scratch}/as_csv", fmt="csv", options={"header": "true"})
     assert back_json.count() == back_csv.count() == t.count()
     assert spark.table("cat_json").count() == t.count()
+
+
+def test_conform_catalog_schema_matches_the_declared_index(spark, sf_small):
+    from docforge.plans import catalog, conversions
+
+    out = conversions.conform_catalog_schema(spark, sf_small)
+    declared = conversions.CATALOG_INDEX_SCHEMA
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in declared.fields]
+    assert out.count() == catalog.course_catalog_frame(spark, sf_small).count()
