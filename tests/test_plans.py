@@ -51,3 +51,10 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_filters_reach_the_scan(spark, sf_small):
     text = plan_text(quality.dangling_category_references(spark, sf_small), "simple")
     assert "IsNotNull(job_role_category_id)" in text
+
+
+def test_hierarchy_fanout_is_inner_plus_anti_join(spark, sf_small, no_broadcast):
+    text = plan_text(hierarchy.role_hierarchy_frame(spark, sf_small), "simple")
+    assert re.search(r"SortMergeJoin .*Inner", text)
+    assert re.search(r"SortMergeJoin .*LeftAnti", text)
+    assert "Window" not in text
