@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from docforge.llm.work import table, word_count
+from docforge.llm.work import WHITE_SPACE, kept, table, word_count
 
 #: Relative weights of the sources in code point order, repeating; a missing source comes last.
 WEIGHTS = (5, 2, 1)
@@ -51,62 +51,86 @@ def _rank(doc_id: Column, share: Column, seed: int) -> Column:
     return odds / (1 + odds)
 
 
-def mix(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: str = "source", weights=WEIGHTS,
-        max_copies: int = MAX_COPIES, seed: int = 7) -> DataFrame:
-    """``docs`` with ``size, source_size, target, copies``: how often the mix takes each document.
+def plan_mix(sizes: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 7) -> DataFrame:
+    """One row per source that fixes which of its documents the mix takes, and how often.
 
-    The draw depends on the seed and the document id, so reruns agree. NULL sources form a source
-    of their own. Documents of size 0 are never taken. Repeated rows count as rows of their own and
-    tie on their rank; the cut may then fall between them. Existing columns of the added names are
-    replaced. Sources are joined by size-checked automatic broadcasts.
+    ``sizes`` has ``id, source, size``, one row per document, and is read several times. Whole
+    rank cells are decided from their sums; only the rows of the cell at the cut are ranked one by
+    one. The document that then best fills the remaining gap is taken as well.
     """
-    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), docs[source].alias("source"),
-                        docs[doc_id].alias("id"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    slim = sized.select("source", "id", "size")
-    sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
+    sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    share = F.col("ratio") - F.floor("ratio")
     plan = (sources.withColumn("ratio", F.least(ratio, F.lit(float(max_copies)))).withColumn("whole", F.floor("ratio"))
-            .withColumn("share", share).withColumn("open", F.col("share") * F.col("source_size"))
+            .withColumn("share", F.col("ratio") - F.col("whole")).withColumn("open", F.col("share") * F.col("source_size"))
             .select(F.col("source").alias("of"), "source_size", "target", "whole", "share", "open"))
-    cell = F.floor(F.col("rank") * CELLS).cast("int")
 
-    def ranked(rows: DataFrame, limits: DataFrame) -> DataFrame:
-        return (rows.join(limits, F.col("source").eqNullSafe(F.col("of")))
-                .withColumn("rank", F.when(F.col("share") > 0, _rank(F.col("id"), F.col("share"), seed)))
-                .withColumn("cell", F.when(F.col("size") > 0, cell)))
+    def of_source(rows: DataFrame, limits: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(limits, F.col("source").eqNullSafe(F.col("of")), how)
 
-    # Sums per cell give the cell in which each source's sample fills up, and what is still open there.
-    cells = ranked(slim, plan).where("cell IS NOT NULL").groupBy("of", "open", "cell").agg(F.sum("size").alias("words"))
+    def ranked(limits: DataFrame) -> DataFrame:
+        return (of_source(sizes.where("size > 0"), limits.where("share > 0"))
+                .withColumn("rank", _rank(F.col("id"), F.col("share"), seed))
+                .withColumn("cell", F.floor(F.col("rank") * CELLS)))
+
+    cells = ranked(plan).groupBy("of", "open", "cell").agg(F.sum("size").alias("words"))
     run = W.partitionBy("of").orderBy("cell")
-    cut = (cells.withColumn("upto", F.sum("words").over(run)).where("upto >= open")
-           .groupBy("of").agg(F.min(F.struct("cell", (F.col("open") - F.col("upto") + F.col("words")).alias("left"))).alias("cut"))
-           .select(F.col("of").alias("cut_of"), "cut.*").withColumnRenamed("cell", "cut_cell"))
-    limits = plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of")
-    every = ranked(sized, limits)
-    at_cut = F.coalesce(F.col("cell") == F.col("cut_cell"), F.lit(False))
-    # Inside that cell single documents decide: take one while at least half of it still fits.
-    within = W.partitionBy("source").orderBy("rank", "id")
-    edge = every.where(at_cut).withColumn("extra", (
-        F.sum("size").over(within) - F.col("size") / 2 <= F.col("left")).cast("int"))
-    rest = every.where(~at_cut).withColumn("extra", F.coalesce(
-        (F.col("cell") < F.coalesce(F.col("cut_cell"), F.lit(CELLS))).cast("int"), F.lit(0)))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0).cast("int")
-    return rest.unionByName(edge).select("row.*", "size", "source_size", "target", copies.alias("copies"))
+    cut = (cells.withColumn("upto", F.sum("words").over(run)).where("upto >= open").groupBy("of")
+           .agg(F.min(F.struct("cell", (F.col("open") - F.col("upto") + F.col("words")).alias("left"))).alias("cut"))
+           .select("of", F.col("cut.cell").alias("cut_cell"), F.col("cut.left").alias("left")))
+    cut = plan.join(cut.withColumnRenamed("of", "cut_of"), F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of")
+    within = W.partitionBy("of").orderBy("rank", "id")
+    last = (ranked(cut).where("cell = cut_cell").withColumn("upto", F.sum("size").over(within)).where("upto <= left")
+            .groupBy("of").agg(F.max(F.struct("rank", "id")).alias("last"), F.max("upto").alias("used"))
+            .withColumnRenamed("of", "last_of"))
+    ends = (cut.join(last, F.col("of").eqNullSafe(F.col("last_of")), "left").drop("last_of")
+            .withColumn("gap", F.col("left") - F.coalesce("used", F.lit(0)))
+            .withColumn("end_rank", F.coalesce("last.rank", F.col("cut_cell") / float(CELLS), F.lit(1.0)))
+            .withColumn("end_id", F.col("last.id")).drop("last", "used", "left", "cut_cell", "open"))
+    miss = F.abs(F.col("gap") - F.col("size"))
+    filler = (ranked(ends).where(~_taken(F.col("rank"), F.col("id"))).where(miss < F.col("gap")).groupBy("of")
+              .agg(F.min(F.struct(miss.alias("miss"), "rank", "id")).alias("best"))
+              .select(F.col("of").alias("filled"), F.col("best.id").alias("filler_id")))
+    return ends.join(filler, F.col("of").eqNullSafe(F.col("filled")), "left").drop("filled", "gap")
+
+
+def _taken(rank: Column, doc_id: Column) -> Column:
+    """Whether a document ranks at or before the last one that fits its source's sample."""
+    return (rank < F.col("end_rank")) | F.coalesce((rank == F.col("end_rank")) & (doc_id <= F.col("end_id")), F.lit(False))
+
+
+def mix(docs: DataFrame, size: Column, plan: DataFrame, doc_id: str = "doc_id", source: str = "source", seed: int = 7) -> DataFrame:
+    """``docs`` with ``source_size, target, copies``: how often the planned mix takes each document.
+
+    The draw depends on the seed and the document id, so reruns agree, and repeated rows are taken
+    alike. NULL sources form a source of their own. Documents of size 0 are never taken. Existing
+    columns of the added names are replaced.
+    """
+    names = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    rows = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), docs[source].alias("source"),
+                       docs[doc_id].alias("id"), size.alias("size"))
+    extra = _taken(_rank(F.col("id"), F.col("share"), seed), F.col("id")) | F.coalesce(F.col("id") == F.col("filler_id"), F.lit(False))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.when(F.col("share") > 0, extra.cast("int")).otherwise(0)).otherwise(0)
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .select("row.*", "source_size", "target", copies.cast("int").alias("copies")))
+
+
+def document_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``id, source, size`` of every document, its size in words; counted once and written."""
+    return kept(docs.select(docs["doc_id"].alias("id"), docs["source"], word_count(docs[text]).alias("size")), "sizes")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The mix itself: every document as often as it is taken, with its columns unchanged."""
     names = docs.columns
-    row = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), docs["doc_id"], docs["source"], docs[text].alias("text"))
-    taken = mix(row, word_count(row["text"])).where("copies > 0")
+    row = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), docs["doc_id"], docs["source"])
+    has_words = F.length(F.translate(F.col("row")[text], WHITE_SPACE, "")).cast("long")
+    taken = mix(row, has_words, plan_mix(document_sizes(docs, text))).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
-    docs = table(spark, source_dir, "documents")
-    slim = docs.select("doc_id", "source", word_count(docs["text"]).alias("words"))
-    taken = mix(slim, slim["words"])
-    return taken.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    sizes = document_sizes(table(spark, source_dir, "documents"))
+    taken = mix(sizes, sizes["size"], plan_mix(sizes), doc_id="id")
+    return taken.select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
