@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.llm.work import kept, table, words_of
+from docforge.llm.work import WHITE_SPACE, kept, table, words_of
 
 #: Leading words that lead to a leaf, after the number of words.
 DEPTH = 3
@@ -75,6 +75,17 @@ def drop_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                     F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
+def cleaned_documents(docs: DataFrame, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
+    """``docs`` without boilerplate lines and without the documents that lose all their words to them.
+
+    Columns stay as they are, but for the length in ``n_chars``, which follows the new text.
+    """
+    clean = drop_boilerplate(docs, text=text)
+    left = clean.where((F.col("n_dropped") == 0) | (F.length(F.translate(clean[text], WHITE_SPACE, "")) > 0))
+    length = F.when(left["n_dropped"] > 0, F.length(left[text])).otherwise(left[n_chars]).cast(docs.schema[n_chars].dataType) if n_chars in docs.columns else None
+    return left.select(*(length.alias(c) if c == n_chars else left[c] for c in docs.columns))
+
+
 def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without the lines that recur across documents."""
     return drop_boilerplate(table(spark, source_dir, "documents").select("doc_id", "text"))
