@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docforge.llm.work import kept
+from docforge.llm.work import Scratch, kept
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -35,14 +35,16 @@ def components(edges: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the component size.
     """
     a, b = edges.columns
-    current = kept(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct(), "graph")
-    before = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        current = kept(_small_star(_large_star(current)), "graph")
-    roots = current.select(F.col("near").alias("node")).distinct()
-    return (current.select("node", F.col("near").alias("component"))
-            .unionAll(roots.select("node", F.col("node").alias("component"))))
+    links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
+    with Scratch(edges.sparkSession) as scratch:
+        current, before = scratch.keep(links, "graph"), None
+        while True:
+            state = current.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+            if state == before or not state[0]:
+                break
+            before = state
+            current = scratch.keep(_small_star(_large_star(current)), "graph")
+            scratch.drop_all_but_last()
+        roots = current.select(F.col("near").alias("node")).distinct()
+        return kept(current.select("node", F.col("near").alias("component"))
+                    .unionAll(roots.select("node", F.col("node").alias("component"))), "components")

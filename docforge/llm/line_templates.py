@@ -2,16 +2,22 @@
 
 A line descends by its number of words and its first words to a leaf. Words with digits count as
 variable from the start; within a leaf, a word that does not recur at its place is variable too.
-What remains is the line's template. Lines whose template recurs in many documents are boilerplate
+What remains is the line's template. Words are compared
+without regard to the case of ASCII letters. Lines whose template recurs in many documents are boilerplate
 and go, except in the first document that has it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.llm.work import WHITE_SPACE, kept, table, words_of
+from docforge.llm.word_hashes import mix64, words_of_texts
+from docforge.llm.work import WHITE_SPACE, Scratch, kept, table
 
 #: Leading words that lead to a leaf, after the number of words.
 DEPTH = 3
@@ -19,7 +25,6 @@ DEPTH = 3
 MIN_DOCUMENTS = 5
 #: Least share of a line's words that its template fixes.
 FIXED_SHARE = 0.8
-VARIABLE = "<*>"
 
 
 def _document_key(doc_id: Column, text: Column) -> Column:
@@ -30,21 +35,50 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _lines_of(depth: int):
+    """Every line with a word: its leaf, and its words as hashes, 0 for a word with digits."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
+                data, bounds, starts, ends, words = words_of_texts(part.column(2))
+                digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
+                words = np.where(digits[ends] > digits[starts], np.uint64(0), words)
+                breaks = np.flatnonzero(data == 10)
+                line = np.searchsorted(breaks, starts)
+                first = np.flatnonzero(np.diff(line, prepend=-1))
+                size = np.diff(np.append(first, len(words)))
+                leaf = mix64(size.astype(np.uint64))
+                for k in range(depth):
+                    leaf = np.where(size > k, mix64(leaf + words[np.minimum(first + k, len(words) - 1)]) if len(words) else leaf, leaf)
+                text = np.searchsorted(bounds, starts[first], side="right") - 1
+                number = line[first] - np.searchsorted(breaks, bounds[text])
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)), pa.array(number.astype(np.int32)),
+                    pa.array(leaf.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(words)), pa.int32()), pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                ], names=["document", "id", "line", "leaf", "words"])
+
+    return read
+
+
 def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH,
                       min_documents: int = MIN_DOCUMENTS, fixed_share: float = FIXED_SHARE) -> DataFrame:
     """``document, line`` of every line to drop: its document's key and its place in it, from 0."""
-    lines = (docs.select(_document_key(docs[doc_id], docs[text]).alias("document"), docs[doc_id].alias("id"),
-                         F.posexplode(_lines(docs[text])).alias("line", "text"))
-             .withColumn("words", F.transform(words_of(F.col("text")), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w)))
-             .where(F.size("words") > 0).drop("text")
-             .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth))))
+    rows = docs.select(_document_key(docs[doc_id], docs[text]).alias("document"), docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
+    lines = rows.mapInArrow(_lines_of(depth), "document long, id long, line int, leaf long, words array<int>")
     # Leaves that too few documents reach need no templates; counting them takes only hashes.
     leaves = (lines.groupBy("leaf", "document").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("n"))
               .where(F.col("n") >= min_documents).select("leaf"))
-    busy = kept(lines.join(leaves, "leaf", "left_semi"), "lines")
+    with Scratch(docs.sparkSession) as scratch:
+        busy = scratch.keep(lines.join(leaves, "leaf", "left_semi"), "lines")
+        return kept(_recurring(busy, min_documents, fixed_share), "boilerplate")
+
+
+def _recurring(busy: DataFrame, min_documents: int, fixed_share: float) -> DataFrame:
+    """``document, line`` of the lines whose template recurs, without each template's first document."""
     # Words that recur at their place in the leaf are fixed, others variable.
     places = busy.select("leaf", "document", "line", "id", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
-    fixed = (places.where(F.col("word") != VARIABLE).groupBy("leaf", "at", "word").agg(F.count("*").alias("uses"))
+    fixed = (places.where(F.col("word") != 0).groupBy("leaf", "at", "word").agg(F.count("*").alias("uses"))
              .where(F.col("uses") >= min_documents).select("leaf", "at", "word"))
     hashed = F.xxhash64("at", "word")
     templates = (places.join(fixed, ["leaf", "at", "word"]).groupBy("document", "line", "leaf")

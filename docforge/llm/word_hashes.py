@@ -42,14 +42,14 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word in a buffer that neither begins nor ends inside one."""
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in a buffer that neither begins nor ends inside one."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], ~SPACES[data], [False])).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, np.zeros(0, np.uint64)
+        return starts, ends, np.zeros(0, np.uint64)
     sums = prefix_sums(LOWER[data])
-    return starts, mix64((sums[ends] - sums[starts]) * powers(len(data) + 1)[1][starts])
+    return starts, ends, mix64((sums[ends] - sums[starts]) * powers(len(data) + 1)[1][starts])
 
 
 def slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,6 +64,18 @@ def slices(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         start = end
 
 
+def words_of_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``data, bounds, starts, ends, hashes``: texts joined by line feeds, and all their words.
+
+    Text ``k`` begins at ``bounds[k]``. ASCII letters are lower-cased; a NULL text is empty.
+    """
+    raw = [b"" if not t.is_valid else t.as_buffer().to_pybytes() for t in texts]
+    data = np.frombuffer(b"\n".join(raw), np.uint8)
+    found = [(start + a, start + b, h) for start, part in slices(data) for a, b, h in [hash_words(part)]]
+    empty = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return data, np.cumsum([0, *(len(r) + 1 for r in raw)]), *(np.concatenate(c) for c in zip(empty, *found, strict=True))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of every text, ASCII letters lower-cased.
 
@@ -71,11 +83,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     without words, or NULL, has none.
     """
     for first in range(0, len(texts), 256):
-        raw = [b"" if not t.is_valid else t.as_buffer().to_pybytes() for t in texts.slice(first, 256)]
-        offsets = np.cumsum([0, *(len(r) + 1 for r in raw)])
-        found = [(start + s, h) for start, part in slices(np.frombuffer(b" ".join(raw), np.uint8)) for s, h in [hash_words(part)]]
-        starts = np.concatenate([s for s, _ in found]) if found else np.zeros(0, np.int64)
-        words = np.concatenate([h for _, h in found]) if found else np.zeros(0, np.uint64)
+        _, offsets, starts, _, words = words_of_texts(texts.slice(first, 256))
         bounds = np.searchsorted(starts, offsets)
         runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for k in range(width):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.session import fresh_folder
+from docforge.sinks.files import remove_own
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -17,8 +18,8 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def kept(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
+def written(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` written once as Parquet in the shared folder and read back, with the folder's path.
 
     Cuts the lineage, so a lost executor costs a reread and not a recomputation, and lets
     several later steps use a costly result. A session without ``spark.checkpoint.dir`` (a
@@ -30,7 +31,38 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docforge-"))
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    # Spark deletes the shuffle files of finished steps when their plans are garbage-collected.
+    context._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder for results that the caller still reads later."""
+    return written(df, purpose)[0]
+
+
+class Scratch:
+    """Tables written for one computation and removed at its end, when its result is written too."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        df, folder = written(df, purpose)
+        self.folders.append(folder)
+        return df
+
+    def drop_all_but_last(self) -> None:
+        for folder in self.folders[:-1]:
+            remove_own(self.spark, folder)
+        del self.folders[:-1]
+
+    def __exit__(self, *error) -> None:
+        for folder in self.folders:
+            remove_own(self.spark, folder)
 
 
 def let(value: Column, body) -> Column:
