@@ -60,11 +60,10 @@ def _repeat_words(words: Column) -> Column:
     def at(i, k):
         return F.get(words, i + k)
 
-    def packed(b: Column) -> Column:
-        return F.sort_array(F.transform(
-            F.sequence(F.lit(0), n - REPEAT_WINDOW),
-            lambda i: F.call_function("shiftleft", F.xxhash64(*(at(i, k) for k in range(REPEAT_WINDOW))), b)
-            .bitwiseOR(i.cast("long"))))
+    hashes = F.transform(F.sequence(F.lit(0), n - REPEAT_WINDOW), lambda i: F.xxhash64(*(at(i, k) for k in range(REPEAT_WINDOW))))
+
+    def packed(h: Column, b: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, i: F.call_function("shiftleft", x, b).bitwiseOR(i.cast("long"))))
 
     def position(x: Column, b: Column) -> Column:
         return x.bitwiseAND(F.call_function("shiftleft", mask, b) - 1).cast("int")
@@ -84,8 +83,11 @@ def _repeat_words(words: Column) -> Column:
             F.lit(REPEAT_WINDOW), F.coalesce(F.get(p, i + 1) - x, F.lit(REPEAT_WINDOW))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    count = let(bits, lambda b: let(let(packed(b), lambda s: repeated(s, b)), covered))
-    return F.when(n > REPEAT_WINDOW, count).otherwise(F.lit(0).cast("long"))
+    def count(h: Column) -> Column:
+        return let(bits, lambda b: let(let(packed(h, b), lambda s: repeated(s, b)), covered))
+
+    none = F.lit(0).cast("long")
+    return F.when(n > REPEAT_WINDOW, let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), count(h)).otherwise(none))).otherwise(none)
 
 
 def measures(text: Column) -> Column:
