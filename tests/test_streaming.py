@@ -1,9 +1,12 @@
 """Streaming jobs: batches of any size give the batch result; a crash and restart counts rows once."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
+from docforge.sinks import files
+from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.catalog_stream import TagStreamCatalog
 from docforge.streaming.hierarchy_stream import PathStreamHierarchy
 from docforge.streaming.sources import read_folder_stream
@@ -65,39 +68,35 @@ def test_training_stream_keeps_latest(spark, sf_small, scratch):
 
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    import os
-
-    from docforge.sinks.bucketed import BUCKET, BucketedTable
-
     table = BucketedTable(spark, f"{scratch}/keyed", "k", buckets=8)
-    base = spark.range(0, 200).select(F.col("id").alias("k"), F.lit("old").alias("v"))
-    table.write_all(base)
-
-    def files_by_bucket():
-        out = {}
-        for folder in os.listdir(table.location):
-            if folder.startswith(f"{BUCKET}="):
-                out[folder] = sorted(os.listdir(os.path.join(table.location, folder)))
-        return out
-
-    before = files_by_bucket()
+    table.write_all(spark.range(0, 200).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    before = table.folders()
     update = spark.createDataFrame([(3, "new"), (3, "newer"), (500, "added")], "k long, v string")
-    table.replace_keys(update, update.select("k"), f"{scratch}/staging")
-    after = files_by_bucket()
-    touched = {f"{BUCKET}={r[0]}" for r in update.select(table.bucket_of(F.col("k"))).distinct().collect()}
-    assert all(after[b] == before[b] for b in before if b not in touched)
-    assert any(after.get(b) != before.get(b) for b in touched)
+    table.replace_keys(update, update.select("k"))
+    after = table.folders()
+    touched = {r[0] for r in update.select(table.bucket_of(F.col("k"))).distinct().collect()}
+    assert {b for b in after if after[b] != before.get(b)} == touched
     rows = {(r.k, r.v) for r in table.read().collect()}
     assert (3, "new") in rows and (3, "newer") in rows and (3, "old") not in rows and (500, "added") in rows
     assert len(rows) == 202
 
 
-def test_bucket_count_is_sized_once_from_first_contents(spark, scratch):
-    from docforge.sinks.bucketed import BucketedTable, bucket_count
-
-    assert bucket_count(0) == 4 and bucket_count(10**6) == 8 and bucket_count(10**12) == 4096
+@pytest.mark.parametrize("n_rows", [0, 3, 5000])
+def test_bucket_count_does_not_depend_on_the_first_write(spark, scratch, n_rows):
     table = BucketedTable(spark, f"{scratch}/sized", "k")
-    table.write_all(spark.range(0, 1000).select(F.col("id").alias("k")))
-    assert table.buckets == 4
-    reopened = BucketedTable(spark, f"{scratch}/sized", "k")
-    assert reopened.buckets == 4 and reopened.read().count() == 1000
+    table.write_all(spark.range(0, n_rows).select(F.col("id").alias("k")))
+    assert BucketedTable(spark, f"{scratch}/sized", "k", buckets=7).buckets == DEFAULT_BUCKETS
+    assert table.read().count() == n_rows
+
+
+def test_merge_stopped_before_its_switch_loses_nothing(spark, scratch, monkeypatch):
+    table = BucketedTable(spark, f"{scratch}/stopped", "k", buckets=2)
+    table.write_all(spark.range(0, 20).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    update = spark.createDataFrame([(1, 1)], "k long, v int")
+    with monkeypatch.context() as m:
+        m.setattr(files, "write_text_once", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.replace_keys(update, update.select("k"))
+    assert table.read().agg(F.count("*"), F.sum("v")).first() == (20, 0)
+    table.replace_keys(update, update.select("k"))
+    assert table.read().agg(F.count("*"), F.sum("v")).first() == (20, 1)
