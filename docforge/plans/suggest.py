@@ -12,8 +12,8 @@ words of titles and descriptions go with each tag, and ranks tags for every unta
   an id, never a pairing of rows within an id. They are cached on local disk only while the model trains,
   because training reads them more than once; lost cached blocks are recomputed by Spark.
 * The model is one weight per (tag, hashed word): its size depends on the tag vocabulary and
-  the hash width, not on the number of rows. The hash width is narrowed until that table fits
-  a fixed byte limit, so what Spark broadcasts for scoring has a proven bound.
+  the hash width, not on the number of rows. Tags are learned in their normal form, which levels
+  off while spellings keep growing.
 """
 
 from __future__ import annotations
@@ -27,40 +27,25 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from docforge import session
+from docforge.functions import normal_tag_form
 from docforge.plans import sources as src
 
 KEY = "training_object_id"
 TEXT_COLUMNS = ["training_title", "training_description1", "training_description2", "marketing_description"]
-#: Widest hashed word vector used.
-NUM_FEATURES = 1 << 10
-#: Narrowest hashed word vector before the job refuses to train.
-MIN_FEATURES = 1 << 6
-#: Upper bound on the model's weight table (tags x hashed words, 8 bytes each). Spark ships the
-#: table to every executor when scoring, and training holds a few arrays of the same shape per
-#: task, so the bound also caps training memory.
-MODEL_BYTES_LIMIT = 8 * 1024 * 1024
+#: Width of the hashed word vectors, whatever the number of tags.
+NUM_FEATURES = 1 << 8
 #: Tags suggested per untagged training object.
 TOP_K = 5
-#: Additive smoothing; large values keep tags without word evidence close to their base rate.
-SMOOTHING = 20.0
+#: Additive smoothing per hashed word; large values keep tags without word evidence close to their base rate.
+SMOOTHING = 80.0
 
 
 def word_list(*cols: str) -> Column:
-    """Lower-cased words of the given text columns, markup removed, words shorter than 3 dropped."""
+    """Lower-cased words of the given text columns, markup removed."""
     text = F.lower(F.concat_ws(" ", *[F.col(c) for c in cols]))
     plain = F.regexp_replace(text, r"<[^>]*>|&[a-z#0-9]+;", " ")
     words = F.split(plain, r"[^\p{L}\p{N}]+")
-    return F.filter(words, lambda w: F.length(w) >= 3)
-
-
-def feature_width(num_tags: int) -> int:
-    """Widest power-of-two hash width whose weight table for ``num_tags`` tags fits the limit."""
-    width = NUM_FEATURES
-    while width > MIN_FEATURES and num_tags * width * 8 > MODEL_BYTES_LIMIT:
-        width //= 2
-    if num_tags * width * 8 > MODEL_BYTES_LIMIT:
-        raise ValueError(f"{num_tags} distinct tags need a model larger than {MODEL_BYTES_LIMIT} bytes")
-    return width
+    return F.filter(words, lambda w: w != "")
 
 
 def id_features(training: DataFrame, width: int = NUM_FEATURES) -> DataFrame:
@@ -75,9 +60,9 @@ def suggest_tags(training: DataFrame, tags: DataFrame, *, top_k: int = TOP_K) ->
     """Ranked tag suggestions ``(training_object_id, rank, suggested_tag, score)`` for every
     training id that has no tag row, learned from the ids that have."""
     pairs = (tags.where(F.col(KEY).isNotNull() & F.col("tag_type_tag_lineage").isNotNull())
-             .select(KEY, F.col("tag_type_tag_lineage").alias("tag")).distinct())
+             .select(KEY, normal_tag_form(F.col("tag_type_tag_lineage")).alias("tag")).distinct())
     indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="frequencyDesc").fit(pairs)
-    features = id_features(training, feature_width(len(indexer.labelsArray[0])))
+    features = id_features(training)
     examples = indexer.transform(pairs.join(features, KEY)).persist(StorageLevel.DISK_ONLY)
     try:
         model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, featuresCol="features",

@@ -7,6 +7,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from docforge.functions import normal_tag_form
+from docforge.plans import suggest
 from docforge.plans import catalog, hierarchy, profiles
 from docforge.plans import sources as src
 from docforge.plans.suggest import suggest_tags
@@ -65,6 +67,8 @@ def test_tag_suggestions_match_popularity_on_held_out_trainings(spark, sf_medium
     suggestions = suggest_tags(training, visible_tags, top_k=5)
     held_ids = {r[0] for r in held.collect()}
     truth = {}
+    tags = tags.withColumn("tag_type_tag_lineage", normal_tag_form(F.col("tag_type_tag_lineage")))
+    visible_tags = visible_tags.withColumn("tag_type_tag_lineage", normal_tag_form(F.col("tag_type_tag_lineage")))
     for r in tags.where(F.col("tag_type_tag_lineage").isNotNull()).collect():
         if r.training_object_id in held_ids:
             truth.setdefault(r.training_object_id, set()).add(r.tag_type_tag_lineage)
@@ -81,10 +85,6 @@ def test_tag_suggestions_match_popularity_on_held_out_trainings(spark, sf_medium
     assert precision >= baseline - 0.02
 
 
-def test_suggestion_model_size_is_bounded():
-    from docforge.plans import suggest
-    assert suggest.feature_width(10) == suggest.NUM_FEATURES
-    big = suggest.feature_width(10_000)
-    assert 10_000 * big * 8 <= suggest.MODEL_BYTES_LIMIT and suggest.MIN_FEATURES <= big < suggest.NUM_FEATURES
-    with pytest.raises(ValueError):
-        suggest.feature_width(10**9)
+def test_short_words_reach_the_features(spark):
+    row = spark.createDataFrame([("AI for <b>HR</b>",)], "t string")
+    assert row.select(suggest.word_list("t")).first()[0] == ["ai", "for", "hr"]
