@@ -108,13 +108,12 @@ def publish_all_collections(spark: SparkSession, source_dir: str, root: str | No
     A skipped collection does not stop the other, and a skip is not a failure.
     """
     outcomes = []
-    _, h = publish_role_hierarchy(spark, source_dir, root)
-    outcomes.append((ROLE_HIERARCHY, h))
-    _, c = publish_course_catalog(spark, source_dir, root)
-    outcomes.append((COURSE_CATALOG, c))
-    rows = [(name, r.n_result_rows if r.n_result_rows is not None else 0, r.published, r.skip_reason)
-            for name, r in outcomes]
-    return spark.createDataFrame(rows, _ALL_SCHEMA)
+    for name, publish in ((ROLE_HIERARCHY, publish_role_hierarchy), (COURSE_CATALOG, publish_course_catalog)):
+        docs, result = publish(spark, source_dir, root)
+        built = result.n_result_rows
+        # A publish skipped for an empty input has not built anything yet.
+        outcomes.append((name, docs.count() if built is None else built, result.published, result.skip_reason))
+    return spark.createDataFrame(outcomes, _ALL_SCHEMA)
 
 
 def publish_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,7 +21,7 @@ from docforge.sinks import files
 
 DEFAULT_BATCH_ROWS = 1000
 #: Byte cap of one bulk-write batch of the hierarchy collection: 5 MB.
-HIERARCHY_BATCH_BYTES = 5 * 1024 * 1024
+HIERARCHY_BATCH_BYTES = 5_000_000
 
 
 def document_lines(df: DataFrame, id_col: str | None = None) -> DataFrame:
@@ -83,10 +84,10 @@ def _packer_factory():
 
         def assign(frames):
             batch, rows, used = 0, 0, 0
-            for pdf in frames:
-                numbers, batch, rows, used = pack_batches(pdf["__bytes"].to_numpy(np.int64), batch_rows,
-                                                          batch_bytes, batch, rows, used)
-                yield pdf.drop(columns="__bytes").assign(batch=numbers)
+            for part in frames:
+                sizes = part.column("__bytes").to_numpy(zero_copy_only=False)
+                numbers, batch, rows, used = pack_batches(sizes, batch_rows, batch_bytes, batch, rows, used)
+                yield part.drop_columns(["__bytes"]).append_column("batch", pa.array(numbers, pa.int64()))
 
         return assign
 
@@ -100,11 +101,11 @@ def assign_batches(sized: DataFrame, batch_rows: int, batch_bytes: int) -> DataF
     """Add ``batch``: consecutive rows of each partition packed under a row and a byte cap.
 
     ``sized`` carries each row's size in ``__bytes`` (dropped from the result). Nothing is
-    shuffled; the packing runs as an Arrow-batched pandas step that only sums sizes.
+    shuffled; the packing reads only the sizes and passes every other column on as it is.
     """
     fields = [f for f in sized.schema.fields if f.name != "__bytes"]
     schema = StructType(fields + [StructField("batch", LongType(), False)])
-    return sized.mapInPandas(_greedy_batches(batch_rows, batch_bytes), schema)
+    return sized.mapInArrow(_greedy_batches(batch_rows, batch_bytes), schema)
 
 
 def document_bytes_column(df: DataFrame):

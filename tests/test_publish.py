@@ -214,3 +214,20 @@ def test_refresh_records_its_change_boundary(spark, sf_small, scratch):
     assert result.published
     assert changes.last_change_boundary(coll) == boundary
     assert spark_multiset(coll.read()) == spark_multiset(catalog.build_course_catalog(training, tags))
+
+
+def test_published_ids_beyond_double_precision_stay_exact(spark, scratch):
+    rows = [(9007199254740993, "a"), (None, "b"), (9100000000006305, "c")]
+    docs = spark.createDataFrame(rows, "id long, v string").coalesce(1)
+    served = Collection(spark, scratch, "exact")
+    served.publish(docs, batch_bytes=5_000_000)
+    assert {(r.id, r.v) for r in served.read().select("id", "v").collect()} == set(rows)
+
+
+def test_summary_counts_built_rows_when_an_input_is_empty(spark, sf_small, scratch):
+    for name in ("training_ref", "role_category", "role_subcategory", "role_path"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    spark.read.parquet(f"{sf_small}/training_taxonomy_tag.parquet").limit(0).write.parquet(f"{scratch}/in/training_taxonomy_tag.parquet")
+    out = {r.collection: r for r in publishing.publish_all_collections(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert not out["course_catalog"].published
+    assert out["course_catalog"].n_result_rows == spark.read.parquet(f"{scratch}/in/training_ref.parquet").count()
