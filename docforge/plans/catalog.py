@@ -57,12 +57,9 @@ def build_from_counts(training: DataFrame, counts: DataFrame, *, on_overflow: st
     own_latest = keyed_rows.groupBy(F.col(KEY).alias("__id")).agg(F.max("update_date").alias("own_latest"))
     summary = own_latest.join(nested_tags(counts), F.col("__id") == F.col(KEY), "left").select(
         "__id", TAXONOMIES, greatest_of("own_latest", "tag_latest").alias("__last"))
-    keyed = keyed_rows.join(summary, F.col(KEY) == F.col("__id"), "left").drop("__id")
     null_group_latest = t.where(F.col(KEY).isNull()).agg(F.max("update_date")).scalar()
-    unkeyed = (t.where(F.col(KEY).isNull())
-               .withColumn(TAXONOMIES, F.lit(None).cast(TAXONOMY_TYPE))
-               .withColumn("__last", null_group_latest))
-    docs = keyed.unionByName(unkeyed)
+    docs = (t.join(summary, F.col(KEY) == F.col("__id"), "left")
+            .withColumn("__last", F.when(F.col(KEY).isNull(), null_group_latest).otherwise(F.col("__last"))))
     typed = normalize_types(docs.select(*src.TRAINING_COLUMNS, TAXONOMIES, "__last"),
                             integral="long", on_overflow=on_overflow)
     return rename_positional(typed, CATALOG_FIELDS)

@@ -17,7 +17,7 @@ from docforge.operators.normalize import narrow_decimals, normalize_types
 from docforge.operators.shape import conform_schema, rename_positional
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
-from docforge.sources.readers import cached_view, read_query, read_table, table_path
+from docforge.sources.readers import read_query, read_table, table_path
 
 #: Declared field types of the catalogue index: text and keyword fields as strings, hours and
 #: price as doubles, times as document time text, and the nested taxonomy objects.
@@ -31,24 +31,20 @@ CATALOG_INDEX_SCHEMA = StructType(
 
 def source_query_read(spark: SparkSession, source_dir: str, view: str = "training_ref_query") -> DataFrame:
     """Read the training source through a query naming its 27 columns; registered as ``view``."""
-    read_table(spark, table_path(source_dir, src.TRAINING_REF), view="training_ref_source")
-    query = f"SELECT {', '.join(src.TRAINING_COLUMNS)} FROM training_ref_source"
-    return read_query(spark, query, view=view)
+    path = table_path(source_dir, src.TRAINING_REF)
+    return read_query(spark, f"SELECT {', '.join(src.TRAINING_COLUMNS)} FROM parquet.`{path}`", view=view)
 
 
 def whole_table_cached_read(spark: SparkSession, source_dir: str, view: str = "role_path_cached") -> DataFrame:
     """Register the whole path table as a cached view; every action in the job sees the same rows.
 
-    The count and the re-read below both run against the cache; it is released when the job
-    ends. The returned frame holds the same rows.
+    The returned rows come from the cache, which the caller releases with
+    ``spark.catalog.uncacheTable(view)`` when its job ends.
     """
     df = read_table(spark, table_path(source_dir, src.ROLE_PATH)).select(src.PATH_COLUMNS)
-    with cached_view(df, view) as cached:
-        n_rows = cached.count()
-        n_again = spark.table(view).count()
-        if n_rows != n_again:
-            raise RuntimeError(f"cached view {view!r} changed between actions: {n_rows} then {n_again}")
-    return df
+    df.createOrReplaceTempView(view)
+    spark.catalog.cacheTable(view)
+    return spark.table(view)
 
 
 def positional_rename_training(spark: SparkSession, source_dir: str) -> DataFrame:
