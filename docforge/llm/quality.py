@@ -40,10 +40,10 @@ BASE_RULES = [
     Rule("repeated_words", "100 * n_repeat_words - 20 * n_words", high=0),
 ]
 RULES = [
-    Rule("mean_word_length", "word_chars / n_words", low=2, high=14),
-    Rule("symbols_per_word", "n_symbols / n_words", high=0.1),
-    Rule("stop_word_share", "n_stop_words / n_words", low=0.02),
-    Rule("duplicate_line_share", "n_dup_lines / n_lines", high=0.3),
+    Rule("mean_word_length", "try_divide(word_chars, n_words)", low=2, high=14),
+    Rule("symbols_per_word", "try_divide(n_symbols, n_words)", high=0.1),
+    Rule("stop_word_share", "try_divide(n_stop_words, n_words)", low=0.02),
+    Rule("duplicate_line_share", "try_divide(n_dup_lines, n_lines)", high=0.3),
 ]
 
 
