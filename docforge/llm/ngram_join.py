@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docforge.llm.components import components
 from docforge.llm.word_hashes import mix64, shingle_sets
-from docforge.llm.work import kept, table
+from docforge.llm.work import Scratch, table
 
 #: Coordinates of a point.
 GROUPS = 64
@@ -34,11 +34,13 @@ BAND = 1.5
 
 
 def _blocks(sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """``(band, blocks, equal, members)``: the sets of each size band, the blocks they are cut into, and how many of
-    these are equal in any similar pair.
+    """``(band, blocks, used, members)``: the sets of each size band, the blocks they are cut into, and how many of
+    these must be looked at.
 
     A pair belongs to the band of its smaller set. Similar sets differ in at most
     ``(100 - percent) / percent`` of the smaller set's size, and each difference spoils one block.
+    All other blocks are equal, so two sets that look at one block more than there are differences,
+    in an order common to all sets, meet in one of them.
     """
     if not len(sizes) or not sizes.max():
         return
@@ -50,30 +52,30 @@ def _blocks(sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int, int, np
         members = np.flatnonzero((sizes >= low) & (smallest < high) & (sizes > 0))
         if len(members):
             differences = (high - 1) * (100 - percent) // percent
-            equal = 1 + -(-differences // 5)
-            yield band, differences + equal, equal, members
+            yield band, differences + 1 + differences // 2, differences + 1, members
 
 
 def block_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """``(row, key)`` of every block of every set; equal keys mean equal group counts in a block.
 
     A key sums a random value per shingle group of the block, so it depends on the counts alone.
-    Empty blocks are left out, unless a set has so many that a similar one may agree in no other.
+    Fuller blocks come first in the common order: they are the least likely to be equal by chance.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for band, blocks, equal, members in _blocks(sizes, percent):
+    for band, blocks, used, members in _blocks(sizes, percent):
         flat = np.concatenate([sets[m] for m in members])
         local = np.repeat(np.arange(len(members)), sizes[members])
         scrambled = mix64(flat + np.uint64(band + 1))
         cell = local * blocks + (scrambled % np.uint64(blocks)).astype(np.int64)
         sums = np.zeros(len(members) * blocks, np.uint64)
         np.add.at(sums, cell, mix64(scrambled >> np.uint64(16)))
-        filled = (np.bincount(cell, minlength=len(sums)) > 0).reshape(len(members), blocks)
-        used = (filled | ((~filled).sum(axis=1) >= equal)[:, None]).ravel()
+        fill = np.bincount(cell, minlength=len(sums))
         block = np.tile(np.arange(blocks, dtype=np.uint64), len(members))
-        rows.append(np.repeat(members, blocks)[used])
-        keys.append(mix64(sums + mix64(block * np.uint64(1009) + np.uint64(band)))[used])
+        own = mix64(sums + mix64(block * np.uint64(1009) + np.uint64(band)))
+        order = np.lexsort((own, -fill, np.repeat(np.arange(len(members)), blocks))).reshape(len(members), blocks)[:, :used]
+        rows.append(np.repeat(members, used))
+        keys.append(own[order.ravel()])
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -146,10 +148,10 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(mix64(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(points, pa.list_(pa.int64())),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(points, pa.list_(pa.int32())),
                 ], names=["id", "family", "n", "set_hash", "shingles", "point"])
 
-    return docs.mapInArrow(build, "id long, family long, n long, set_hash long, shingles array<long>, point array<long>")
+    return docs.mapInArrow(build, "id long, family long, n long, set_hash long, shingles array<long>, point array<int>")
 
 
 def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
@@ -165,7 +167,7 @@ def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     least = F.min("n").alias("n_min"), F.max("n").alias("n_max")
     boxes = points.groupBy("family", "leaf", "core").agg(*least, F.array(*(F.max(F.col("point")[g]) for g in range(GROUPS))).alias("box"))
     a, b = boxes.alias("a"), boxes.alias("b")
-    overlap = F.aggregate(F.zip_with("a.box", "b.box", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
+    overlap = F.aggregate(F.zip_with("a.box", "b.box", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     near = ((F.col("a.family") == F.col("b.family")) & (F.col("a.leaf") <= F.col("b.leaf")) & ~(F.col("a.core") & F.col("b.core"))
             & (100 * F.col("a.n_max") >= percent * F.col("b.n_min")) & (100 * F.col("b.n_max") >= percent * F.col("a.n_min"))
             & ((100 + percent) * overlap >= percent * (F.col("a.n_min") + F.col("b.n_min"))))
@@ -201,33 +203,42 @@ def _links_in(percent: int):
     return find
 
 
-def links(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """``a, b`` links that connect exactly the documents connected by similar pairs.
 
     ``docs`` has ``id, text``. Copies are linked with one of them, similar documents with the first
     of their family where that is similar itself, and only the others are compared in pairs.
     """
     families = components(candidate_links(docs, width, percent))
-    members = docs.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id").select("id", "family", "text")
-    sets = kept(_with_sets(members, width), "sets")
-    copies = sets.groupBy("family", "n", "set_hash").agg(F.min("id").alias("first"))
-    same = sets.join(copies, ["family", "n", "set_hash"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    single = sets.join(copies.select(F.col("first").alias("id"), "family"), ["id", "family"], "left_semi")
-    hubs = single.where("id = family").select("family", F.col("n").alias("hub_n"), F.col("shingles").alias("hub"))
+    families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
+    # Most texts have no family. Where the families are too many to broadcast, a Bloom filter on
+    # the ids, which Spark only plans behind a comparison, spares those texts the shuffle.
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "8MB")
+    members = docs.join(families.where("family <= id"), "id").select("id", "family", "text")
+    sets = scratch.keep(_with_sets(members, width), "sets")
+    hubs = sets.where("id = family").dropDuplicates(["family"]).select("family", F.col("n").alias("hub_n"), F.col("shingles").alias("hub"))
     overlap = F.size(F.array_intersect("shingles", "hub"))
-    cored = kept(single.join(hubs, "family", "left").withColumn("core", F.coalesce(_similar(overlap, F.col("n"), F.col("hub_n"), percent), F.lit(False)))
-                 .drop("hub", "hub_n"), "sets")
-    starred = cored.where("core AND id <> family").select(F.col("family").alias("a"), F.col("id").alias("b"))
-    # Leaves hold documents of about one size; strips that are too full are dealt out by hash.
+    core = F.coalesce(_similar(overlap, F.col("n"), F.col("hub_n"), percent), F.lit(False))
+    points = scratch.keep(sets.join(hubs, "family", "left").withColumn("core", core).drop("hub", "hub_n"), "sets")
+    scratch.drop_all_but_last()
+    starred = points.where("core AND id <> family").select(F.col("family").alias("a"), F.col("id").alias("b"))
+    # From here on the shingles wait until it is known which documents must be compared.
+    copies = points.where("NOT core").groupBy("family", "n", "set_hash").agg(F.min("id").alias("first"))
+    same = (points.where("NOT core").select("id", "family", "n", "set_hash").join(copies, ["family", "n", "set_hash"])
+            .where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    later = same.select(F.col("b").alias("id"))
     strip = F.floor(F.log("n") / math.log(100 / percent))
-    full = (cored.groupBy("family", "core", strip.alias("strip")).agg(F.count("*").alias("points"), F.sum("n").alias("shingles"))
+    slim = (points.select("id", "family", "n", "core", "point", strip.alias("strip"))
+            .join(copies.select("family").distinct(), "family", "left_semi").join(later, "id", "left_anti").dropDuplicates(["id"]))
+    # Leaves hold documents of about one size; strips that are too full are dealt out by hash.
+    full = (slim.groupBy("family", "core", "strip").agg(F.count("*").alias("points"), F.sum("n").alias("shingles"))
             .withColumn("leaves", F.ceil(F.greatest(F.col("points") / LEAF_POINTS, F.col("shingles") / LEAF_SHINGLES)))
             .select("family", "core", "strip", "leaves"))
-    open_families = cored.where("NOT core").select("family").distinct()
-    packed = (cored.join(open_families, "family", "left_semi").withColumn("strip", strip).join(full, ["family", "core", "strip"])
-              .withColumn("leaf", F.xxhash64("core", "strip", F.pmod(F.xxhash64("id"), F.col("leaves"))))
-              .select("family", "leaf", "core", "id", "n", "point", "shingles"))
-    compared = (packed.join(_leaf_pairs(packed, percent), ["family", "leaf"])
+    packed = scratch.keep(slim.join(full, ["family", "core", "strip"])
+                  .withColumn("leaf", F.xxhash64("core", "strip", F.pmod(F.xxhash64("id"), F.col("leaves"))))
+                  .select("family", "leaf", "core", "id", "n", "point"), "leaves")
+    compared = (packed.join(_leaf_pairs(packed, percent), ["family", "leaf"]).select("pair", "id", "core", "n", "point")
+                .join(points.select("id", "shingles"), "id")
                 .groupBy("pair").applyInArrow(_links_in(percent), "a long, b long"))
     return same.unionAll(starred).unionAll(compared)
 
@@ -239,7 +250,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least ``percent`` per cent. Texts without words link with nothing, nor do rows without an id.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id IS NOT NULL")
-    return components(links(rows, width, percent))
+    with Scratch(docs.sparkSession) as scratch:
+        return components(links(rows, width, percent, scratch))
 
 
 def first_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
