@@ -27,7 +27,7 @@ from docforge.llm.work import Scratch, table
 #: Coordinates of a point.
 GROUPS = 64
 #: Points in a leaf, and shingles in it, at most on average.
-LEAF_POINTS = 64
+LEAF_POINTS = 256
 LEAF_SHINGLES = 1 << 18
 #: Ratio between the set sizes at the ends of a size band.
 BAND = 1.5
@@ -190,7 +190,7 @@ def _links_in(percent: int):
         found = []
         for x in range(len(ids)):
             bound = np.minimum(points[x], points[x + 1:]).sum(axis=1)
-            likely = np.flatnonzero(100 * bound >= percent * (sizes[x] + sizes[x + 1:] - bound)) + x + 1
+            likely = np.flatnonzero((100 * bound >= percent * (sizes[x] + sizes[x + 1:] - bound)) & (label[x + 1:] != label[x])) + x + 1
             for y in likely:
                 if label[x] != label[y]:
                     both = np.intersect1d(sets[x], sets[y], assume_unique=True).size
@@ -219,26 +219,28 @@ def links(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFr
     hubs = sets.where("id = family").dropDuplicates(["family"]).select("family", F.col("n").alias("hub_n"), F.col("shingles").alias("hub"))
     overlap = F.size(F.array_intersect("shingles", "hub"))
     core = F.coalesce(_similar(overlap, F.col("n"), F.col("hub_n"), percent), F.lit(False))
-    points = scratch.keep(sets.join(hubs, "family", "left").withColumn("core", core).drop("hub", "hub_n"), "sets")
-    scratch.drop_all_but_last()
+    # The shingles stay behind until it is known which documents must be compared.
+    points = scratch.keep(sets.join(hubs, "family", "left").select("id", "family", "n", "set_hash", "point", core.alias("core")), "points")
     starred = points.where("core AND id <> family").select(F.col("family").alias("a"), F.col("id").alias("b"))
-    # From here on the shingles wait until it is known which documents must be compared.
-    copies = points.where("NOT core").groupBy("family", "n", "set_hash").agg(F.min("id").alias("first"))
-    same = (points.where("NOT core").select("id", "family", "n", "set_hash").join(copies, ["family", "n", "set_hash"])
+    # Equal sets are compared once, under their smallest id.
+    unlike = scratch.keep(points.groupBy("family", "n", "set_hash").agg(
+        F.min("id").alias("id"), F.first("core").alias("core"), F.first("point").alias("point")), "points")
+    same = (points.where("NOT core").select("id", "family", "n", "set_hash")
+            .join(unlike.where("NOT core").select("family", "n", "set_hash", F.col("id").alias("first")), ["family", "n", "set_hash"])
             .where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    later = same.select(F.col("b").alias("id"))
+    # All were compared with the first of their family, so a family of two different sets is settled.
+    unsettled = unlike.groupBy("family").agg(F.count("*").alias("sets"), F.min("core").alias("linked")).where("sets > 2 AND NOT linked")
     strip = F.floor(F.log("n") / math.log(100 / percent))
-    slim = (points.select("id", "family", "n", "core", "point", strip.alias("strip"))
-            .join(copies.select("family").distinct(), "family", "left_semi").join(later, "id", "left_anti").dropDuplicates(["id"]))
+    slim = unlike.join(unsettled.select("family"), "family", "left_semi").withColumn("strip", strip)
     # Leaves hold documents of about one size; strips that are too full are dealt out by hash.
     full = (slim.groupBy("family", "core", "strip").agg(F.count("*").alias("points"), F.sum("n").alias("shingles"))
             .withColumn("leaves", F.ceil(F.greatest(F.col("points") / LEAF_POINTS, F.col("shingles") / LEAF_SHINGLES)))
             .select("family", "core", "strip", "leaves"))
     packed = scratch.keep(slim.join(full, ["family", "core", "strip"])
                   .withColumn("leaf", F.xxhash64("core", "strip", F.pmod(F.xxhash64("id"), F.col("leaves"))))
-                  .select("family", "leaf", "core", "id", "n", "point"), "leaves")
-    compared = (packed.join(_leaf_pairs(packed, percent), ["family", "leaf"]).select("pair", "id", "core", "n", "point")
-                .join(points.select("id", "shingles"), "id")
+                  .select("family", "leaf", "core", "id", "n", "set_hash", "point"), "leaves")
+    compared = (packed.join(_leaf_pairs(packed, percent), ["family", "leaf"]).select("pair", "id", "set_hash", "core", "n", "point")
+                .join(sets.select("id", "set_hash", "shingles"), ["id", "set_hash"])
                 .groupBy("pair").applyInArrow(_links_in(percent), "a long, b long"))
     return same.unionAll(starred).unionAll(compared)
 
