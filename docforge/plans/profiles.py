@@ -56,8 +56,11 @@ def document_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tags_per_training_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distribution of taxonomy array lengths over tagged catalogue documents."""
-    docs = catalog.course_catalog_frame(spark, source_dir)
-    lengths = docs.where(F.col(catalog.TAXONOMIES).isNotNull()).select(F.size(catalog.TAXONOMIES).alias("n"))
+    session.prepare(spark)
+    training, tags = catalog.catalog_sources(spark, source_dir)
+    # An array has one element per tag row of the id, so its length is a count and no array is built.
+    per_id = tags.where(F.col(catalog.KEY).isNotNull()).groupBy(catalog.KEY).agg(F.count(F.lit(1)).alias("n"))
+    lengths = training.select(catalog.KEY).join(per_id, catalog.KEY).select("n")
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return lengths.agg(F.count(F.lit(1)).alias("n_documents"), F.max("n").cast("long").alias("max_tags"),
                        q.alias("__q")).select(

@@ -47,6 +47,11 @@ def test_tags_per_training_quantiles(spark, sf_medium):
         assert _rank_ok(value, lengths, fraction)
 
 
+def test_tag_quantiles_read_ids_only(spark, sf_medium):
+    plan = profiles.tags_per_training_quantiles(spark, sf_medium)._jdf.queryExecution().executedPlan().toString()
+    assert "training_object_id" in plan and "description" not in plan and "tag_type_tag_lineage" not in plan
+
+
 def test_tag_cardinality_within_five_percent(spark, sf_medium):
     got = {r.tag_type: r for r in profiles.tag_cardinality_approx(spark, sf_medium).collect()}
     tags = src.load(spark, sf_medium, src.TRAINING_TAXONOMY_TAG).where(F.col("tag_type_tag_lineage").isNotNull())
