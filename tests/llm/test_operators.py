@@ -61,6 +61,15 @@ def test_near_duplicate_groups(docs, texts, width, percent):
     assert {i: found.get(i, i) for i in texts} == groups(texts, width, percent)
 
 
+def test_an_id_with_two_texts_links_through_both(spark):
+    one, other = ([f"{name}{k}" for k in range(100)] for name in "ab")
+    near = [[*words[:50], edit, *words[51:]] for words in (one, other) for edit in ("x", "y", "z")]
+    rows = [(5, one), (5, other), *zip((1, 7, 8, 2, 9, 9), near, strict=True), (3, [f"c{k}" for k in range(100)])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = {r.node: r.component for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == dict.fromkeys((1, 2, 5, 7, 8, 9), 1)
+
+
 def test_first_of_each_group_stays(docs, texts):
     kept = ngram_join.first_of_each(docs.unionAll(docs.where("doc_id = 1")))
     assert kept.columns == docs.columns
