@@ -5,8 +5,9 @@ that are similar enough differ in few shingles, so with more blocks of groups th
 has equal counts in both. Equal blocks gather documents into families; every link lies within one.
 
 A family is indexed like an R-tree: its points are packed into leaves with boxes around them. The
-coordinate minima of two boxes, or two points, sum up to a bound on the overlap of the sets. Only
-pairs that pass the bound are compared shingle by shingle.
+coordinate minima of two boxes, or two points, sum up to a bound on the overlap of the sets. Boxes
+use few coordinates; points are then compared with about one coordinate for every four shingles.
+Only pairs that pass both bounds are compared shingle by shingle, and only their shingles travel.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from docforge.llm.components import components
 from docforge.llm.word_hashes import mix64, shingle_sets
 from docforge.llm.work import Scratch, table
 
-#: Coordinates of a point.
+#: Coordinates of a box.
 GROUPS = 64
+#: Shingles for each coordinate of a point, at least; larger sets get more coordinates.
+CELL_SHINGLES = 4
 #: Points in a leaf, and shingles in it, at most on average.
 LEAF_POINTS = 256
 LEAF_SHINGLES = 1 << 18
@@ -138,6 +141,26 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return cells.repartition(parts, "bucket").mapInArrow(settle, "id long, hub long").distinct()
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    """Counts of a set's shingles in a power of two of groups, few enough per group to fit in a byte."""
+    groups = GROUPS
+    while groups * 2 * CELL_SHINGLES <= len(shingles):
+        groups *= 2
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8)
+
+
+def _folded(cells: list[np.ndarray]) -> np.ndarray:
+    """One row of counts per set, all in as many groups as the smallest set has."""
+    groups = min(len(c) for c in cells)
+    return np.stack([c.reshape(-1, groups).sum(axis=0, dtype=np.int32) for c in cells])
+
+
+def _likely(cells: np.ndarray, sizes: np.ndarray, x: int, percent: int) -> np.ndarray:
+    """Which of the sets after ``x`` may be similar to it, by the summed minima of their counts."""
+    bound = np.minimum(cells[x], cells[x + 1:]).sum(axis=1)
+    return 100 * bound >= percent * (sizes[x] + sizes[x + 1:] - bound)
+
+
 def _with_sets(docs: DataFrame, width: int) -> DataFrame:
     """``id, family`` rows with their shingle set, its size, a hash of it and its point."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +172,10 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
                     part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(mix64(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(points, pa.list_(pa.int32())),
-                ], names=["id", "family", "n", "set_hash", "shingles", "point"])
+                    pa.array([_cells(s).tobytes() for s in sets], pa.binary()),
+                ], names=["id", "family", "n", "set_hash", "shingles", "point", "cells"])
 
-    return docs.mapInArrow(build, "id long, family long, n long, set_hash long, shingles array<long>, point array<int>")
+    return docs.mapInArrow(build, "id long, family long, n long, set_hash long, shingles array<long>, point array<int>, cells binary")
 
 
 def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
@@ -176,22 +200,35 @@ def _leaf_pairs(points: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def _candidates_in(percent: int):
+    """Documents of one pair of leaves that may be similar to another one there."""
+    def find(group: pa.Table) -> pa.Table:
+        sizes, core = np.asarray(group["n"]), np.asarray(group["core"])
+        cells = _folded([np.frombuffer(c, np.uint8) for c in group["cells"].to_pylist()])
+        wanted = np.zeros(len(sizes), bool)
+        for x in range(len(sizes) - 1):
+            near = _likely(cells, sizes, x, percent) & ~(core[x] & core[x + 1:])
+            wanted[x + 1:] |= near
+            wanted[x] |= near.any()
+        return group.select(["pair", "id", "set_hash", "core"]).filter(pa.array(wanted))
+
+    return find
+
+
 def _links_in(percent: int):
-    """Links among the documents of one pair of leaves that are enough to connect all linked ones."""
+    """Links among the candidates of one pair of leaves that are enough to connect all linked ones."""
     def find(group: pa.Table) -> pa.Table:
         group = group.sort_by([("core", "descending"), ("id", "ascending")]).combine_chunks()
-        ids, sizes = np.asarray(group["id"]), np.asarray(group["n"])
-        points = np.array(group["point"].to_pylist(), np.int64).reshape(len(ids), GROUPS)
-        core, label = np.asarray(group["core"]), np.arange(len(ids))
+        ids, core, label = np.asarray(group["id"]), np.asarray(group["core"]), np.arange(len(group))
         if core.any():
             label[core] = np.flatnonzero(core)[0]
         lists = group["shingles"].chunk(0)
         sets = [np.asarray(lists[k].values) for k in range(len(ids))]
+        sizes = np.array([len(s) for s in sets])
+        cells = _folded([_cells(s.view(np.uint64)) for s in sets])
         found = []
         for x in range(len(ids)):
-            bound = np.minimum(points[x], points[x + 1:]).sum(axis=1)
-            likely = np.flatnonzero((100 * bound >= percent * (sizes[x] + sizes[x + 1:] - bound)) & (label[x + 1:] != label[x])) + x + 1
-            for y in likely:
+            for y in np.flatnonzero(_likely(cells, sizes, x, percent)) + x + 1:
                 if label[x] != label[y]:
                     both = np.intersect1d(sets[x], sets[y], assume_unique=True).size
                     if 100 * both >= percent * (sizes[x] + sizes[y] - both):
@@ -220,11 +257,11 @@ def links(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFr
     overlap = F.size(F.array_intersect("shingles", "hub"))
     core = F.coalesce(_similar(overlap, F.col("n"), F.col("hub_n"), percent), F.lit(False))
     # The shingles stay behind until it is known which documents must be compared.
-    points = scratch.keep(sets.join(hubs, "family", "left").select("id", "family", "n", "set_hash", "point", core.alias("core")), "points")
+    points = scratch.keep(sets.join(hubs, "family", "left").select("id", "family", "n", "set_hash", "point", "cells", core.alias("core")), "points")
     starred = points.where("core AND id <> family").select(F.col("family").alias("a"), F.col("id").alias("b"))
     # Equal sets are compared once, under their smallest id.
     unlike = scratch.keep(points.groupBy("family", "n", "set_hash").agg(
-        F.min("id").alias("id"), F.first("core").alias("core"), F.first("point").alias("point")), "points")
+        F.min("id").alias("id"), F.first("core").alias("core"), F.first("point").alias("point"), F.first("cells").alias("cells")), "points")
     same = (points.where("NOT core").select("id", "family", "n", "set_hash")
             .join(unlike.where("NOT core").select("family", "n", "set_hash", F.col("id").alias("first")), ["family", "n", "set_hash"])
             .where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")))
@@ -238,9 +275,10 @@ def links(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFr
             .select("family", "core", "strip", "leaves"))
     packed = scratch.keep(slim.join(full, ["family", "core", "strip"])
                   .withColumn("leaf", F.xxhash64("core", "strip", F.pmod(F.xxhash64("id"), F.col("leaves"))))
-                  .select("family", "leaf", "core", "id", "n", "set_hash", "point"), "leaves")
-    compared = (packed.join(_leaf_pairs(packed, percent), ["family", "leaf"]).select("pair", "id", "set_hash", "core", "n", "point")
-                .join(sets.select("id", "set_hash", "shingles"), ["id", "set_hash"])
+                  .select("family", "leaf", "core", "id", "n", "set_hash", "point", "cells"), "leaves")
+    candidates = scratch.keep(packed.join(_leaf_pairs(packed, percent), ["family", "leaf"]).select("pair", "id", "set_hash", "core", "n", "cells")
+                              .groupBy("pair").applyInArrow(_candidates_in(percent), "pair long, id long, set_hash long, core boolean"), "candidates")
+    compared = (candidates.join(sets.select("id", "set_hash", "shingles"), ["id", "set_hash"])
                 .groupBy("pair").applyInArrow(_links_in(percent), "a long, b long"))
     return same.unionAll(starred).unionAll(compared)
 

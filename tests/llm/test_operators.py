@@ -70,6 +70,19 @@ def test_an_id_with_two_texts_links_through_both(spark):
     assert found == dict.fromkeys((1, 2, 5, 7, 8, 9), 1)
 
 
+def test_long_texts_that_share_passages(spark):
+    """Sets of different sizes around the threshold, with shared halves that are not enough."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    halves = [[rng.choice(words) for _ in range(1500)] for _ in range(4)]
+    rows = [" ".join(a + b) for a in halves for b in halves]
+    rows += [" ".join(halves[0] + halves[1] + [rng.choice(words) for _ in range(extra)]) for extra in (100, 700, 800, 1500)]
+    texts = dict(enumerate(rows))
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = {r.node: r.component for r in found.collect()}
+    assert {i: found.get(i, i) for i in texts} == groups(texts, 5, 80)
+
+
 def test_first_of_each_group_stays(docs, texts):
     kept = ngram_join.first_of_each(docs.unionAll(docs.where("doc_id = 1")))
     assert kept.columns == docs.columns
