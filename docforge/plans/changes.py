@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.plans import catalog
+from docforge import session
+from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
 from docforge.sinks.publish import Collection, PublishResult, replace_groups
 
@@ -35,6 +36,40 @@ def version_diff(previous: DataFrame, current: DataFrame, key: str,
             .where(F.col("status").isNotNull()))
 
 
+def document_set_diff(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Keys whose set of distinct documents was added, removed or changed; a key may have several.
+
+    Documents are equal when all fields are, NULL equal to NULL. Rows without a key are left out.
+    """
+    sides = (previous.withColumn("__old", F.lit(True)).withColumn("__new", F.lit(False))
+             .unionByName(current.withColumn("__old", F.lit(False)).withColumn("__new", F.lit(True))))
+    once = (sides.where(F.col(key).isNotNull()).groupBy(*previous.columns)
+            .agg(F.max("__old").alias("__old"), F.max("__new").alias("__new")))
+    status = (F.when(~F.max("__old"), "added").when(~F.max("__new"), "removed")
+              .when(~F.min(F.col("__old") & F.col("__new")), "changed"))
+    return once.groupBy(key).agg(status.alias("status")).where(F.col("status").isNotNull())
+
+
+def valid_on(df: DataFrame, day: str) -> DataFrame:
+    """Rows whose validity covers ``day``; a missing end is open."""
+    date = F.lit(day).cast("date")
+    return df.where((F.col("from_date").isNull() | (F.to_date("from_date") <= date))
+                    & (F.col("to_date").isNull() | (F.to_date("to_date") >= date)))
+
+
+def hierarchy_version_diff(spark: SparkSession, source_dir: str, root: str | None = None,
+                           published_on: str = "2020-01-01", rebuilt_on: str = "2022-01-01") -> DataFrame:
+    """Path ids added, removed or changed between the hierarchy published on one day and the build
+    of a later day, to review a refresh before it is published."""
+    session.prepare(spark)
+    before, after = (hierarchy.build_role_hierarchy(*(valid_on(t, day) for t in hierarchy.hierarchy_sources(spark, source_dir)))
+                     for day in (published_on, rebuilt_on))
+    served = Collection(spark, root or session.fresh_folder(spark, "collections"), "role_hierarchy")
+    result = served.publish(before)
+    published = served.read_version(result.version) if result.published else before
+    return document_set_diff(published, after, hierarchy.HIERARCHY_ID)
+
+
 def changed_rows(df: DataFrame, since: str) -> DataFrame:
     """Rows updated at or after ``since`` (a timestamp text); rows without a time are unchanged."""
     return df.where(F.col("update_date") >= F.to_timestamp_ntz(F.lit(since)))

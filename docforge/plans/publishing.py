@@ -4,6 +4,8 @@ JSON lines, and report the publish gate."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from docforge.sinks.batched import (
     write_json_lines,
 )
 from docforge.sinks.bucketed import BucketedTable
+from docforge.sinks.configured import write_documents
 from docforge.sinks.publish import Collection, PublishResult
 
 log = logging.getLogger(__name__)
@@ -27,6 +30,11 @@ log = logging.getLogger(__name__)
 ROLE_HIERARCHY = "role_hierarchy"
 COURSE_CATALOG = "course_catalog"
 
+#: Formats of the configured write with their writer options.
+WRITE_FORMATS = {"json": {"ignoreNullFields": "false"}, "parquet": {}}
+#: Documents created before this time are written first, the others appended.
+FIRST_WRITE_BEFORE = "2022-01-01T00:00:00Z"
+
 #: Default time for an incremental export of changed catalogue documents.
 DEFAULT_CHANGED_SINCE = "2026-01-01T00:00:00Z"
 
@@ -171,6 +179,26 @@ def role_hierarchy_batched_export(spark: SparkSession, source_dir: str, target:
                        F.get_json_object("value", "$.doc").alias("doc"))
 
 
+def catalog_configured_write(spark: SparkSession, source_dir: str, root: str | None = None,
+                             formats: Mapping[str, Mapping[str, str]] = WRITE_FORMATS) -> DataFrame:
+    """Write the catalogue to one target per format, older documents first and the others appended.
+
+    Returns the rows read back from all targets, with the ``format`` that names the target.
+    """
+    root = root or session.fresh_folder(spark, "exports/configured")
+    docs = catalog.course_catalog_frame(spark, source_dir)
+    older = F.coalesce(F.col("createDate") < FIRST_WRITE_BEFORE, F.lit(False))
+    cached = docs.persist()
+    try:
+        for fmt, options in formats.items():
+            write_documents(cached.where(older), fmt, f"{root}/{fmt}", mode="overwrite", options=options)
+            write_documents(cached.where(~older), fmt, f"{root}/{fmt}", mode="append", options=options)
+    finally:
+        cached.unpersist()
+    back = [spark.read.format(fmt).schema(docs.schema).load(f"{root}/{fmt}").select(F.lit(fmt).alias("format"), "*") for fmt in formats]
+    return reduce(DataFrame.unionByName, back)
+
+
 def latest_training_versions_of(docs: DataFrame) -> DataFrame:
     """One catalogue document per training id: the one with the greatest ``updateDate``."""
     return latest_per_key(docs, "trainingObjectId", "updateDate")
