@@ -1,28 +1,36 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by random projection trees.
 
-Every pass hashes vectors by the signs of random projections and sorts them by the concatenated
-bits, so similar vectors end up close together. Each vector is compared with a bounded window of
-its neighbours. Pairs found in any pass are united into groups; links are then counted in full
-within each group, so the window bounds the search and not the result.
+Every tree projects the vectors on random directions and halves the table at the medians, level by
+level, so similar vectors mostly end in the same leaf, also where the table is dense. All vectors
+of a leaf are compared. Trees are added until made-up partners at the threshold, drawn towards
+other vectors of the table, share a leaf with the wanted probability. Links are then counted in
+full within each group, so the leaves bound the search and not the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.llm.components import components
 from docforge.llm.work import kept, table
 
-PASSES = 12
-#: Neighbours each vector is compared with, before and after it in a pass's order, at least.
-WINDOW = 256
-BITS = 60
+#: Share of the isolated pairs at the threshold that meet in a leaf of some tree.
+RECALL = 0.99
+#: Vectors of a leaf, about, at most; more only where the sample is too small for as many leaves.
+LEAF = 2048
+#: Trees at least; members of larger groups find each other through several links.
+LEAST_TREES = 8
+#: Trees whose leaves are shuffled in one step, which bounds the disk that a step takes.
+TREES_AT_ONCE = 16
+#: Vectors and numbers in the sample that the trees are built from, at most.
+SAMPLE_ROWS, SAMPLE_NUMBERS = 65_536, 4_000_000
+PROBES = 1000
 #: Vectors of a group that are compared as one block when its links are counted.
 BLOCK = 256
 
@@ -42,23 +50,80 @@ def usable(embeddings: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """One row per vector and pass with its projection bits as a sort key."""
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Tree:
+    """Random directions, one for each level, and the medians that split every node."""
+
+    def __init__(self, sample: np.ndarray, depth: int, seed: int):
+        self.directions = np.random.default_rng([seed, sample.shape[1]]).standard_normal((sample.shape[1], depth))
+        self.medians: list[np.ndarray] = []
+        heights, node = sample @ self.directions, np.zeros(len(sample), np.int64)
+        for level in range(depth):
+            order = np.lexsort((heights[:, level], node))
+            sizes = np.bincount(node, minlength=1 << level)
+            middle = np.minimum(np.cumsum(sizes) - sizes + sizes // 2, len(sample) - 1)
+            self.medians.append(heights[order[middle], level])
+            node = 2 * node + (heights[:, level] >= self.medians[level][node])
+
+    def leaves(self, units: np.ndarray) -> np.ndarray:
+        heights, node = units @ self.directions, np.zeros(len(units), np.int64)
+        for level, medians in enumerate(self.medians):
+            node = 2 * node + (heights[:, level] >= medians[node])
+        return node
+
+
+def _partners(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample without a link in it, and for each a made-up one at the threshold."""
+    own, other = sample[:PROBES], np.roll(sample, 1, axis=0)[:PROBES]
+    alone = (own @ sample[:8 * PROBES].T >= cosine).sum(axis=1) < 2
+    own, other = own[alone], other[alone]
+    away = other - (own * other).sum(axis=1, keepdims=True) * own
+    length = np.sqrt((away * away).sum(axis=1, keepdims=True))
+    fit = length[:, 0] > 1e-6
+    return own[fit], cosine * own[fit] + np.sqrt(1 - cosine * cosine) * away[fit] / length[fit]
+
+
+def plan_trees(sample: np.ndarray, n: int, cosine: float) -> list[Tree]:
+    """Enough trees for ``n`` vectors of which ``sample`` holds some, as rows of length 1."""
+    depth = min(max(0, int(np.ceil(np.log2(n / LEAF)))), int(np.log2(max(1, len(sample) / 8))))
+    if not depth:
+        return [Tree(sample, 0, 0)]
+    own, partners = _partners(sample, cosine)
+    trees, met = [], np.zeros(len(own), bool)
+    while len(trees) < LEAST_TREES or met.sum() < RECALL * len(met):
+        trees.append(Tree(sample, depth, len(trees)))
+        met |= trees[-1].leaves(own) == trees[-1].leaves(partners)
+    return trees
+
+
+def _forests(rows: DataFrame, cosine: float) -> dict[int, list[Tree]]:
+    """Trees for the vectors of every length, built from those with the smallest hashes of their ids."""
+    sizes = {r["length"]: r["n"] for r in rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return {}
+    shares = {k: min(SAMPLE_ROWS, max(1000, SAMPLE_NUMBERS // k)) / n for k, n in sizes.items()}
+    share = F.create_map(*(F.lit(x) for k, v in shares.items() for x in (k, float(v))))[F.size("vector")]
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").toArrow()["vector"].combine_chunks()
+    lengths = np.asarray(sample.value_lengths())
+    units = {k: _units(sample.filter(pa.array(lengths == k))) if (lengths == k).any() else np.zeros((1, k)) for k in sizes}
+    return {k: plan_trees(units[k], n, cosine) for k, n in sizes.items()}
+
+
+def _in_leaves(rows: DataFrame, forests: dict[int, list[Tree]], first: int) -> DataFrame:
+    """One row per vector and tree, for ``TREES_AT_ONCE`` trees from ``first`` on."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.asarray(batch.column(1).value_lengths())
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
                 for some in (part.slice(k, 1000) for k in range(0, part.num_rows, 1000)):
                     units = _units(some.column(1))
-                    for number in range(PASSES):
-                        planes = np.random.default_rng([number, int(length)]).standard_normal((int(length), BITS))
-                        keys = (units @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+                    for number, tree in enumerate(forests[int(length)][first:first + TREES_AT_ONCE]):
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(np.full(len(keys), length * PASSES + number, np.int32)), pa.array(keys), some.column(0), some.column(1),
-                        ], names=["pass", "bits", "id", "vector"])
+                            pa.array(np.full(len(units), length, np.int32)), pa.array(np.full(len(units), number, np.int32)),
+                            pa.array(tree.leaves(units)), some.column(0), some.column(1),
+                        ], names=["length", "tree", "leaf", "id", "vector"])
 
-    return rows.mapInArrow(project, "pass int, bits long, id long, vector array<double>")
+    return rows.select("id", "vector").mapInArrow(place, "length int, tree int, leaf long, id long, vector array<double>")
 
 
 def _joined(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
@@ -81,61 +146,23 @@ def _joined(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> list[tuple[int, i
     return found
 
 
-def _links_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*pairs, strict=True) if pairs else ((), ())
-    n = len(a)
-    return pa.RecordBatch.from_arrays([
-        pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.float64()))],
-        names=["a", "b", "border", "pass", "vector"])
-
-
 def neighbour_links(rows: DataFrame, cosine: float) -> DataFrame:
-    """``a, b`` links between vectors that are close in some pass's order and similar enough.
-
-    Passes are range-partitioned with the id as a tie-breaker, so equal keys spread over tasks. The
-    rows next to a border between two partitions are compared in a second step.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        border, last = TaskContext.get().partitionId(), None
-
-        def edge(block: pa.Table, number: int) -> pa.RecordBatch:
-            n = block.num_rows
-            return pa.RecordBatch.from_arrays([
-                block["id"].combine_chunks() if n else pa.array([], pa.int64()), pa.nulls(n, pa.int64()), pa.array([number] * n, pa.int32()),
-                block["pass"].combine_chunks(), block["vector"].combine_chunks()], names=["a", "b", "border", "pass", "vector"])
-
-        for batch in batches:
-            whole = pa.table(batch)
-            for block in (whole.slice(k, WINDOW).combine_chunks() for k in range(0, whole.num_rows, WINDOW)):
-                if last is None:
-                    yield edge(block, border)
-                yield _links_batch(_compared(block if last is None else pa.concat_tables([last, block]), block, cosine))
-                last = block if last is None or block.num_rows == WINDOW else pa.concat_tables([last, block]).slice(max(0, last.num_rows + block.num_rows - WINDOW)).combine_chunks()
-        if last is not None:
-            yield edge(last, border + 1)
-
-    ordered = _keyed(rows).repartitionByRange(parts, "pass", "bits", "id").sortWithinPartitions("pass", "bits", "id")
-    found = kept(ordered.mapInArrow(compare, "a long, b long, border int, pass int, vector array<double>"), "neighbours")
-
-    def across(group: pa.Table) -> pa.Table:
-        block = group.rename_columns(["id" if n == "a" else n for n in group.column_names])
-        return pa.Table.from_batches([_links_batch(_compared(block, block, cosine))]).select(["a", "b"])
-
-    borders = found.where("border IS NOT NULL").groupBy("border").applyInArrow(across, "a long, b long")
-    return found.where("border IS NULL").select("a", "b").unionAll(borders)
-
-
-def _compared(left: pa.Table, right: pa.Table, cosine: float) -> list[tuple[int, int]]:
-    out = []
-    for number in np.unique(np.asarray(right["pass"])):
-        a, b = (t.filter(pa.array(np.asarray(t["pass"]) == number)).combine_chunks() for t in (left, right))
-        if a.num_rows:
-            ids = np.asarray(a["id"]), np.asarray(b["id"])
-            near = _units(a["vector"].chunk(0)) @ _units(b["vector"].chunk(0)).T >= cosine
-            out += _joined(*ids, near & (ids[0][:, None] != ids[1][None, :]))
-    return out
+    """``a, b`` links between vectors that share a leaf of some tree and are similar enough."""
+    def compare(leaf: pa.Table) -> pa.Table:
+        ids, units = np.asarray(leaf["id"]), _units(leaf["vector"].combine_chunks())
+        found = []
+        for i in range(0, len(ids), LEAF):
+            for j in range(i, len(ids), LEAF):
+                a, b = ids[i:i + LEAF], ids[j:j + LEAF]
+                found += _joined(a, b, (units[i:i + LEAF] @ units[j:j + LEAF].T >= cosine) & (a[:, None] != b[None, :]))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    forests = _forests(rows, cosine)
+    steps = range(0, max(map(len, forests.values()), default=1), TREES_AT_ONCE)
+    return reduce(DataFrame.unionAll, [
+        kept(_in_leaves(rows, forests, first).groupBy("length", "tree", "leaf").applyInArrow(compare, "a long, b long"), "neighbours")
+        for first in steps])
 
 
 def link_counts(rows: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
@@ -173,7 +200,11 @@ def similar_vectors(embeddings: DataFrame, vec_id: str = "vec_id", embedding: st
     vectors of different lengths do not link. Repeated rows of one id count as one vector.
     """
     rows = kept(usable(embeddings, vec_id, embedding).dropDuplicates(["id"]), "vectors")
-    groups = components(neighbour_links(rows, cosine))
+    # Equal vectors are searched for as one, so that many copies do not fill a leaf.
+    distinct = kept(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct")
+    first = distinct.where("copies > 1").select("vector", F.col("id").alias("first"))
+    copies = rows.join(first, "vector").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    groups = components(neighbour_links(distinct, cosine).unionAll(copies))
     counts = link_counts(rows, groups, cosine)
     return (embeddings.select(embeddings[vec_id].cast("long").alias("vec_id"))
             .join(groups, F.col("vec_id") == F.col("node"), "left").join(counts, F.col("vec_id") == F.col("id"), "left")

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,23 @@ def test_similar_vectors(spark):
     assert [got[k] for k in range(160)] == links.tolist() and all(got[k] == 0 for k, _ in odd)
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7])
+def test_isolated_similar_vectors_are_found_in_a_large_table(spark, common):
+    """Pairs at cosine 0.905 among vectors whose mean cosine is ``common``."""
+    rng = np.random.default_rng(6)
+    n, size = 40_000, 64
+    own = rng.standard_normal((n, size - 1))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    inner = (0.905 - common) / (1 - common)
+    aside = rng.standard_normal((n // 2, size - 1))
+    aside -= (aside * own[::2]).sum(axis=1, keepdims=True) * own[::2]
+    own[1::2] = inner * own[::2] + np.sqrt(1 - inner**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.hstack([np.full((n, 1), np.sqrt(common)), np.sqrt(1 - common) * own])
+    table = pa.table({"vec_id": np.arange(n), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), size).cast(pa.list_(pa.float64()))})
+    found = {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(spark.createDataFrame(table)).collect()}
+    assert np.mean([found[k] == found[k + 1] for k in range(0, n, 2)]) >= 0.98
+
+
 def test_pieces_restore_every_text(docs):
     encoded = piece_encoding.encoded_documents(docs).collect()
     assert len(encoded) == docs.count() and all(r.restored for r in encoded)
