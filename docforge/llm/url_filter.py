@@ -1,7 +1,7 @@
 """URL filtering: host and path rules first, then naive Bayes over segmented host names.
 
 Host names run words together. A unigram Viterbi pass splits them with word probabilities from
-page titles and hyphenated hosts; multinomial naive Bayes then scores host words and path tokens.
+page titles and hyphenated hosts, never from a page's own run-together name; multinomial naive Bayes then scores host words and path tokens.
 """
 
 from __future__ import annotations
@@ -58,6 +58,12 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return name, verdict
 
 
+def hyphenated_parts(host: Column) -> Column:
+    """The words of the host labels that have hyphens; other labels may be several words run together."""
+    labels = F.filter(F.split(host, "\\."), lambda label: label.contains("-"))
+    return F.array_remove(F.split(F.array_join(labels, "-"), "[^\\p{L}]+"), "")
+
+
 def word_scores(words: DataFrame) -> dict[str, float]:
     """Log probability of every frequent enough word of a ``word`` column, counted over all rows."""
     counts = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
@@ -75,7 +81,7 @@ class UrlModel:
         self.unseen = 0.0
 
     def segment(self, name: str) -> list[str]:
-        """The most probable split of a run of letters into words."""
+        """The most probable split of a run of letters into words; letters between words stay together."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = [(best[end - 1][0] + UNKNOWN_LETTER, end - 1)]
@@ -87,6 +93,9 @@ class UrlModel:
         out, end = [], len(name)
         while end:
             start = best[end][1]
+            if start == end - 1:
+                while start and best[start][1] == start - 1:
+                    start -= 1
             out.append(name[start:end])
             end = start
         return out[::-1]
@@ -119,10 +128,10 @@ class UrlModel:
 def fit_url_model(urls: DataFrame, words: DataFrame) -> UrlModel:
     """A model from ``host, path, verdict`` rows and a ``word`` column.
 
-    The dictionary counts all words. The classifier is fitted on at most ``TRAINING_ROWS`` URLs of
+    The dictionary counts all words and always has the unwanted ones. The classifier is fitted on at most ``TRAINING_ROWS`` URLs of
     each class, those with the smallest hashes, so reruns agree.
     """
-    model = UrlModel(word_scores(words))
+    model = UrlModel({w: math.log(WORD_SHARE) for w in UNWANTED} | word_scores(words))
     rows = []
     for verdict in ("allow", "block"):
         own = urls.where(F.col("verdict") == verdict)
@@ -158,8 +167,10 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = table(spark, source_dir, "pages").select("page_id", "url", "html")
     hosts = pages.select(host_of(pages["url"]).alias("host"), path_of(pages["url"]).alias("path"))
     names = F.split("host", "[^\\p{L}]+")
-    labelled = hosts.withColumn("verdict", F.when(F.arrays_overlap(names, F.array(*map(F.lit, UNWANTED))), "block").otherwise("allow"))
+    # A name that merely contains an unwanted word may be either, so it teaches nothing.
+    labelled = hosts.withColumn("verdict", F.when(F.arrays_overlap(names, F.array(*map(F.lit, UNWANTED))), "block")
+                                .when(~F.col("host").rlike("|".join(UNWANTED)), "allow"))
     title = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), "(?is)<title[^>]*>([^<]*)", 1))
-    words = (hosts.select(F.explode(names).alias("word"))
-             .unionAll(pages.select(F.explode(words_of(F.regexp_replace(title, "[^\\p{L}]+", " "))).alias("word"))))
+    titled = F.filter(words_of(F.regexp_replace(title, "[^\\p{L}]+", " ")), lambda w: ~F.array_contains(F.split(host_of(pages["url"]), "[^\\p{L}]+"), w))
+    words = hosts.select(F.explode(hyphenated_parts(F.col("host"))).alias("word")).unionAll(pages.select(F.explode(titled).alias("word")))
     return judge_urls(pages, fit_url_model(labelled, words))

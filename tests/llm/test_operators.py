@@ -211,6 +211,18 @@ def test_url_rules_and_model(spark):
     assert got[5][0] == got[6][0] == ""
 
 
+def test_run_together_hosts_with_many_pages_are_split(spark, scratch):
+    """The pages are made up for this test."""
+    urls = [(f"http://{host}/a/{k}", title) for k in range(25) for host, title in (
+        ("cheap-pills.org", "Cheap pills"), ("dailynews.org", "Daily news"), ("garden-news.org", "Garden news"),
+        ("cheappills.org", "Cheappills"), ("spamfarm.example.org", "Welcome"), ("spam-farm.org", "Welcome"))]
+    urls += [(f"http://site{k}.example.org/a", "Daily garden") for k in range(100)]
+    rows = [(k, url, f"<title>{title}</title>") for k, (url, title) in enumerate(urls)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    verdicts = {r.host: r.verdict for r in url_filter.page_url_verdicts(spark, scratch).collect()}
+    assert {h for h, v in verdicts.items() if v == "block"} == {"cheap-pills.org", "cheappills.org", "spamfarm.example.org", "spam-farm.org"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert not ngram_join.first_of_each(none).count() and not line_templates.cleaned_documents(none).count()
