@@ -105,8 +105,11 @@ class UrlModel:
         out = [f"host:{'0' if n.isdigit() else w}" for n in names for w in ([n] if n.isdigit() else self.segment(n))]
         return out + [f"path:{'0' if t.isdigit() else t.lower()}" for t in re.findall(r"[^\W_]+", path)]
 
-    def fit(self, rows: Iterable[tuple[str, str, str]]) -> UrlModel:
-        """Multinomial naive Bayes with add-one smoothing on ``(host, path, verdict)`` rows."""
+    def fit(self, rows: Iterable[tuple[str, str, str]], sizes: dict[str, int] | None = None) -> UrlModel:
+        """Multinomial naive Bayes with add-one smoothing on ``(host, path, verdict)`` rows.
+
+        ``sizes`` has the number of URLs of each class where the rows are only a sample of them.
+        """
         counts = {"block": Counter(), "allow": Counter()}
         seen: Counter = Counter()
         for host, path, verdict in rows:
@@ -117,7 +120,8 @@ class UrlModel:
         self.unseen = math.log(total["allow"] / total["block"])
         self.weights = {t: math.log((counts["block"][t] + 1) / (counts["allow"][t] + 1)) + self.unseen
                         for t in counts["block"].keys() | counts["allow"].keys()}
-        self.bias = math.log((seen["block"] + 1) / (seen["allow"] + 1))
+        sizes = seen if sizes is None else sizes
+        self.bias = math.log((sizes.get("block", 0) + 1) / (sizes.get("allow", 0) + 1))
         return self
 
     def score(self, host: str, path: str) -> float:
@@ -129,14 +133,16 @@ def fit_url_model(urls: DataFrame, words: DataFrame) -> UrlModel:
     """A model from ``host, path, verdict`` rows and a ``word`` column.
 
     The dictionary counts all words and always has the unwanted ones. The classifier is fitted on at most ``TRAINING_ROWS`` URLs of
-    each class, those with the smallest hashes, so reruns agree.
+    each class, those with the smallest hashes, so reruns agree. How common a class is comes from
+    all labelled URLs, so verdicts do not shift when a class outgrows the sample.
     """
     model = UrlModel({w: math.log(WORD_SHARE) for w in UNWANTED} | word_scores(words))
     rows = []
     for verdict in ("allow", "block"):
         own = urls.where(F.col("verdict") == verdict)
         rows += own.orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_ROWS).select("host", "path", "verdict").collect()
-    return model.fit(map(tuple, rows))
+    sizes = {r["verdict"]: r["n"] for r in urls.where("verdict IS NOT NULL").groupBy("verdict").agg(F.count("*").alias("n")).collect()}
+    return model.fit(map(tuple, rows), sizes)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules=RULES, page_id: str = "page_id", url: str = "url") -> DataFrame:

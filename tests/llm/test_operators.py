@@ -223,6 +223,13 @@ def test_run_together_hosts_with_many_pages_are_split(spark, scratch):
     assert {h for h, v in verdicts.items() if v == "block"} == {"cheap-pills.org", "cheappills.org", "spamfarm.example.org", "spam-farm.org"}
 
 
+def test_sampled_urls_keep_the_ratio_of_the_classes(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 20)
+    rows = [(f"site{k}.org", "/a", "allow" if k % 10 else "block") for k in range(1000)]
+    model = url_filter.fit_url_model(spark.createDataFrame(rows, "host string, path string, verdict string"), spark.createDataFrame([("site",)], "word string"))
+    assert model.bias == pytest.approx(np.log(101 / 901))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert not ngram_join.first_of_each(none).count() and not line_templates.cleaned_documents(none).count()
