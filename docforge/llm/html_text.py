@@ -4,6 +4,9 @@ Paragraph-like blocks earn points for their length and commas and pass them up t
 ancestors, halved and then thinned with each level. A container's score is discounted by the
 share of its text that sits in links. The best container wins; siblings that look like more of
 the same text are kept with it.
+
+Names such as "sidebar" and forms hint at page furniture, but also occur on wrappers of a whole
+page. Such elements are left out only if they don't hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ BLOCK = {
 }
 #: Elements whose content is never running text.
 SKIPPED = {
-    "aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "math", "menu",
+    "aside", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "input", "math", "menu",
     "nav", "noscript", "object", "option", "script", "select", "style", "svg", "template", "textarea", "title",
 }
 SKIPPED_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"}
@@ -45,22 +48,39 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 SCORING_CHARS = 25
+#: Times the points of the other text that a doubtful element without a headline needs to count as the article.
+#: Long reader comments have no headline and often more text than the article.
+DOUBT = 4
 LEVELS = 5
 
 
 class _Node:
     __slots__ = ("tag", "parent", "skipped", "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
+    def __init__(self, tag: str, parent: _Node | None, skipped: object):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.score, self.chars, self.link_chars = 0.0, 0, 0
 
 
+def _points(text: str, links: int = 0) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+
+
 class _Page(HTMLParser):
-    """Collects the text blocks of a page, each with the element that holds it."""
+    """Collects the text blocks of a page, each with the element that holds it.
 
-    def __init__(self):
+    An element is skipped for good (``True``) or in doubt, then under a key: its place in the page,
+    or "widget" for all widgets, as page builders put every part of an article into one. What lies
+    in it has that key and those of the doubtful elements around it, outermost first. ``trusted`` has
+    the keys to read nevertheless.
+    """
+
+    def __init__(self, trusted: set):
         super().__init__(convert_charrefs=True)
+        self.trusted = trusted
+        self.doubtful: dict[object, float] = {}
+        self.outermost: dict = {}
+        self.headed: set = set()
         self.open = [_Node("html", None, False)]
         self.blocks: list[tuple[_Node, str, int]] = []
         self.parts: list[str] = []
@@ -94,7 +114,8 @@ class _Page(HTMLParser):
             if self.open[at].tag in bounds:
                 return
 
-    def furniture(self, tag: str, attrs: list) -> bool:
+    def furniture(self, tag: str, attrs: list) -> object:
+        """``True`` or a key if the element is to be skipped, else ``False``."""
         if tag in SKIPPED:
             return True
         in_article = any(n.tag in ("article", "main") for n in self.open)
@@ -107,11 +128,19 @@ class _Page(HTMLParser):
             return True
         if (values.get("role") or "").lower() in SKIPPED_ROLES or "display:none" in (values.get("style") or "").replace(" ", ""):
             return True
+        place = self.getpos()
+        if place in self.trusted:
+            return False
+        if tag == "form":
+            return place
         names = f"{values.get('class') or ''} {values.get('id') or ''}"
         if not names.strip():
             return False
         named = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower()))
-        return bool(named & FURNITURE) or not in_article and "header" in named
+        found = named & FURNITURE
+        if found == {"widget"}:
+            return "widget" not in self.trusted and "widget"
+        return bool(found or not in_article and "header" in named) and place
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK:
@@ -128,7 +157,15 @@ class _Page(HTMLParser):
         if tag in ("html", "body") and any(n.tag == tag for n in self.open):
             return
         self.links += tag == "a"
-        skipped = self.open[-1].skipped or self.furniture(tag, attrs)
+        skipped = self.open[-1].skipped
+        if skipped is not True:
+            own = self.furniture(tag, attrs)
+            if own is True:
+                skipped = True
+            elif own and own not in (skipped or ()):
+                skipped = (*(skipped or ()), own)
+        if tag == "h1" and skipped and skipped is not True:
+            self.headed.update(skipped)
         if skipped and not self.open[-1].skipped:
             self.end_block() if tag in BLOCK else self.parts.append(" ")
         self.open.append(_Node(tag, self.open[-1], skipped))
@@ -149,6 +186,19 @@ class _Page(HTMLParser):
             self.parts.append(data)
             if self.links > 0:
                 self.link_chars += len(data)
+        elif self.open[-1].skipped is not True and not self.links and len(data.strip()) >= SCORING_CHARS:
+            keys = self.open[-1].skipped
+            for key in keys:
+                self.doubtful[key] = self.doubtful.get(key, 0) + _points(data.strip())
+                self.outermost.setdefault(key, keys[0])
+
+    def articles(self) -> set:
+        """Keys of the doubtful elements that hold most of the page's text."""
+        other = sum(_points(text, links) * min(1, len(text) / SCORING_CHARS) for _, text, links in self.blocks)
+        weight = {k: v if k in self.headed else v / DOUBT for k, v in self.doubtful.items()}
+        most = max((weight[k] for k in self.outermost.values()), default=0)
+        around = {k: other + self.doubtful[top] - self.doubtful[k] for k, top in self.outermost.items() if weight[top] == most > other}
+        return {k for k, rest in around.items() if weight[k] > rest}
 
 
 def _ancestors(node: _Node | None) -> Iterator[_Node]:
@@ -165,10 +215,16 @@ def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by line feeds; may be empty."""
     if not html:
         return ""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    trusted: set = set()
+    while True:
+        page = _Page(trusted)
+        page.feed(html)
+        page.close()
+        page.end_block()
+        more = page.articles()
+        if not more:
+            break
+        trusted |= more
     if not page.blocks:
         return ""
     scored: dict[int, _Node] = {}
@@ -179,7 +235,7 @@ def main_text(html: str | None) -> str:
             node.link_chars += links
         if len(text) < SCORING_CHARS and long_enough:
             continue
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+        points = _points(text, links)
         # A paragraph's points go to what contains it; text that lies directly in a container counts there.
         first = holder.parent if holder.tag not in ("article", "body", "div", "html", "main", "section", "td") and holder.parent else holder
         for level, node in enumerate(_ancestors(first)):

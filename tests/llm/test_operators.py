@@ -199,6 +199,34 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("wrapped", [
+    '<div class="content has-sidebar">{}</div>', '<article class="comments-open">{}</article>', '<form id="aspnetForm"><div>{}</div></form>',
+    '<div class="elementor-widget"><div class="elementor-widget-container">{}</div></div>', '<form><div class="page has-sidebar"><div class="post comments-open">{}</div></div></form>',
+])
+def test_main_text_survives_names_of_wrappers(wrapped):
+    """The page is made up for this test."""
+    text = ["A headline", *(f"Paragraph {k} of the article, with commas, and enough text to count." for k in range(4))]
+    article = f"<h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:])
+    comments = '<div id="comments">' + "<p>A reader says, at length, that this was a fine article.</p>" * 9 + "</div>"
+    page = "<body><nav>Menu</nav>{}<div class=cookie-notice>We use cookies, really, on all of our pages.</div></body>"
+    assert html_text.main_text(page.format(wrapped.format(article))) == "\n".join(text)
+    assert html_text.main_text(page.format(wrapped.format(article) + comments)) == "\n".join(text)
+    assert html_text.main_text(page.format(wrapped.format(article + comments))) == "\n".join(text)
+
+
+def test_main_text_prefers_a_short_article_to_an_advert():
+    """The page is made up for this test."""
+    page = "<article><p>Short, but the article.</p></article><div class=ad>Buy one, get one, and tell all of your friends about it.</div>"
+    assert html_text.main_text(page) == "Short, but the article."
+
+
+def test_main_text_spread_over_widgets():
+    """The page is made up for this test."""
+    text = [f"Paragraph {k} of the article, with commas, and enough text to count." for k in range(5)]
+    page = "<div>" + "".join(f"<div class=widget><p>{t}</p></div>" for t in text) + "</div>"
+    assert html_text.main_text(page) == "\n".join(text)
+
+
 def test_url_rules_and_model(spark):
     words = {w: -5.0 for w in ("cheap", "pills", "daily", "news", "garden")}
     model = url_filter.UrlModel(words).fit([("cheap-pills.org", "/a", "block"), ("daily-news.org", "/a", "allow")] * 20)
