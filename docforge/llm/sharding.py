@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from docforge.llm.work import kept, table
+from docforge.session import fresh_folder
 
 SLOTS = 4096
 #: A slot is cut into parts once it holds more than this share of an even shard.
@@ -99,6 +100,13 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/v{version:06d}")
 
 
+def rebalance_map(spark: SparkSession, folder: str, version: int, sums: list[tuple[int, int, int]], shards: int) -> DataFrame:
+    """The map that follows a stored version for new slot sums and shards, stored as the next version."""
+    entries = rebalance([tuple(r) for r in read_map(spark, folder, version).collect()], sums, shards)
+    write_map(spark, entries, folder)
+    return read_map(spark, folder, version + 1)
+
+
 def slot_sums(laned: DataFrame) -> list[tuple[int, int, int]]:
     """Bytes per slot and part: a few thousand rows, whatever the number of documents."""
     return [tuple(r) for r in laned.groupBy("slot", "part").agg(F.sum("size")).collect()]
@@ -119,15 +127,15 @@ def place(laned: DataFrame, shard_map: DataFrame) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int, folder: str | None = None) -> DataFrame:
-    """Every document with its shard of nearly equal bytes; the map is written to ``folder`` if given.
+    """Every document with its shard of nearly equal bytes, placed by the first version of a stored map.
 
-    Repeated rows are placed one by one. An empty table gives an empty result.
+    The map is written to ``folder``, by default a new one below the shared folder. Repeated rows are placed one by one. An empty table gives an empty result.
     """
     laned = kept(lanes_of(slot_records(docs), shards), "slots")
     entries = deal_slots(slot_sums(laned), shards)
-    if folder:
-        write_map(docs.sparkSession, entries, folder)
-    return place(laned, docs.sparkSession.createDataFrame(entries, MAP_SCHEMA))
+    folder = folder or fresh_folder(docs.sparkSession, "shard-map")
+    write_map(docs.sparkSession, entries, folder)
+    return place(laned, read_map(docs.sparkSession, folder, 1))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

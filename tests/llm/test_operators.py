@@ -140,6 +140,19 @@ def test_shards_are_even_and_gapless(docs):
     assert moved[0][0] == 2 and all(r[3] in (at[r[1]], 4) for r in moved)
 
 
+def test_stored_shard_map_places_and_rebalances(spark, docs, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(sharding, "fresh_folder", lambda _, purpose: f"{scratch}/{purpose}")
+    placed = {r.virtual_slot for r in sharding.document_shards(spark, sf_small).collect()}
+    assert placed == {r.slot for r in sharding.read_map(spark, f"{scratch}/shard-map", 1).collect()}
+    laned = sharding.lanes_of(sharding.slot_records(docs), 4)
+    before = {(r.doc_id, r.text_crc32): r.shard for r in sharding.shard_documents(docs, 4, f"{scratch}/own").collect()}
+    grown = sharding.rebalance_map(spark, f"{scratch}/own", 1, sharding.slot_sums(laned), 5)
+    after = {(r.doc_id, r.text_crc32): r.shard for r in sharding.place(laned, grown).collect()}
+    assert after.keys() == before.keys() and 4 in after.values()
+    assert sum(after[k] != before[k] for k in before) < len(before) / 2
+    assert {r.version for r in grown.collect()} == {2} and {r.version for r in sharding.read_map(spark, f"{scratch}/own", 1).collect()} == {1}
+
+
 def test_recurring_lines_go_but_for_the_first(spark):
     rows = [(k, f"Only here {'abcdefgh'[k]} is this text\nPosted on day {k} by the staff") for k in range(8)]
     out = {r.doc_id: r.text for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
