@@ -223,10 +223,13 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _number_of(kind: int) -> Column:
+    return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: finds per kind, and the places of all spans."""
     with Scratch(spark) as scratch:
         found = find_personal_data(table(spark, source_dir, "documents"), scratch)
-        counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
-        return kept(found.select("doc_id", *counts, F.sha2(span_text(F.col("strict")), 256).alias("base_sha256"),
+        return kept(found.select("doc_id", *map(_number_of, range(len(KINDS))), F.sha2(span_text(F.col("strict")), 256).alias("base_sha256"),
                                  span_text(F.col("spans")).alias("spans")), "personal_data")

@@ -1,5 +1,6 @@
 """Personal data against plain regular expressions, and numbers known only by the words before them."""
 
+import hashlib
 import re
 
 import pytest
@@ -78,5 +79,17 @@ def test_common_words_before_identifiers_do_not_make_a_pattern(spark):
     assert {i: len(s) for i, _, s in found} == {**dict.fromkeys(range(6), 1), 9: 0}
 
 
+def test_every_document_of_a_folder_has_its_counts_and_places(spark, sf_small):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    found = personal_data.document_personal_data(spark, sf_small).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = expected(texts[r["doc_id"]])
+        assert [r[f"n_{k}"] for k in personal_data.KINDS] == [sum(s[0] == k for s in own) for k in range(4)]
+        places = [f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in own]
+        assert r["base_sha256"] == hashlib.sha256(",".join(places).encode()).hexdigest()
+        assert set(places) <= set(r["spans"].split(",") if places else [])
+
+
 def test_no_documents(spark):
     assert run(spark, []) == []
