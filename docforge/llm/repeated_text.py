@@ -12,6 +12,7 @@ cover of sampled positions is used: equal strings contain a sampled position at
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.llm.word_hashes import mix64, powers, prefix_sums
-from docforge.llm.work import kept, table
+from docforge.llm.work import Scratch, kept, table
 
 LENGTH = 100
 NAME = 28
 SPREAD = LENGTH - NAME + 1
 SLICE = 1 << 20
 COUNT_BITS = 21
+#: Places in a text take this many bits; above them stands the text's version, should one id have several texts.
+PLACE_BITS, VERSIONS = 31, 2048
 
 
 def _windows(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -64,6 +67,11 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return names[sample[start]], whole, start, last - start + 1
 
 
+def _first_place(raw: bytes) -> int:
+    """Where the places of a text begin. Different texts of one id get different ranges, as if they stood far apart in one text."""
+    return zlib.crc32(raw) % VERSIONS << PLACE_BITS
+
+
 def _parts(texts: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """``data, ends, ids, offsets``: short texts together, long ones in overlapping slices."""
     group: list[tuple[bytes, int, int]] = []
@@ -75,12 +83,13 @@ def _parts(texts: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
 
     for text, own in zip(texts, ids.tolist(), strict=True):
         raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+        first = _first_place(raw)
         for at in range(0, max(1, len(raw) - LENGTH + 1), SLICE // 2):
             piece = raw[at:at + SLICE // 2 + LENGTH - 1]
             if size + len(piece) > SLICE and group:
                 yield packed()
                 group, size = [], 0
-            group.append((piece, own, at))
+            group.append((piece, own, first + at))
             size += len(piece)
     if group:
         yield packed()
@@ -120,10 +129,11 @@ def _settle(name: np.ndarray, whole: np.ndarray, doc: np.ndarray, at: np.ndarray
     return order[first], order[~first & _changes(name, whole, doc, at)]
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
+def repeated_strings(docs: DataFrame, keep=kept) -> DataFrame:
     """``id, at``: starts of repeated strings of ``id, text`` rows, as runs packed into one long each.
 
-    A run's start is shifted left by ``COUNT_BITS`` and carries its number of strings below.
+    A run's start is shifted left by ``COUNT_BITS`` and carries its number of strings below. ``keep`` writes a table
+    and returns it.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -161,17 +171,18 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         yield _runs(doc[open_], at[open_], name[open_])
 
     found = docs.mapInArrow(sample, schema).repartition(parts, "bucket").mapInArrow(compare, "id long, at long, name long")
-    found = kept(found, "repeats")
+    found = keep(found, "repeats")
     stretched = found.where("name <> 0").groupBy("id").agg(F.collect_list(F.struct("at", "name")).alias("open"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                doc, raw, runs = batch.column(0)[k].as_py(), batch.column(1)[k].as_buffer(), batch.column(2)[k].values
-                yield from _strings(doc, np.frombuffer(raw, np.uint8), np.asarray(runs.field("at")), np.asarray(runs.field("name")), buckets)
+                doc, raw, runs = batch.column(0)[k].as_py(), batch.column(1)[k].as_buffer().to_pybytes(), batch.column(2)[k].values
+                yield from _strings(doc, raw, np.asarray(runs.field("at")), np.asarray(runs.field("name")), buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, doc, at = _flat(batches, 3)
+        text, doc, at, count = _flat(batches, 4)
+        doc, at = np.repeat(doc, count), _places(at, count)
         order = np.lexsort((at, doc, text))
         text, doc, at = text[order], doc[order], at[order]
         again = ~_changes(text) & _changes(text, doc, at)
@@ -183,19 +194,26 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(doc[start]), pa.array((at[start] << COUNT_BITS) | count)], names=["id", "at"])
 
     merged = (docs.join(stretched, "id").select("id", "text", "open")
-              .mapInArrow(strings, "bucket int, text array<long>, doc array<long>, at array<long>")
+              .mapInArrow(strings, "bucket int, text array<long>, doc array<long>, at array<long>, count array<long>")
               .repartition(parts, "bucket").mapInArrow(merge, "id long, at long"))
-    return found.where("name = 0").select("id", "at").unionAll(merged)
+    return found.where("name = 0").select("id", "at").unionAll(keep(merged, "repeats"))
 
 
 def _runs(doc: np.ndarray, at: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at), pa.array(name)], names=["id", "at", "name"])
 
 
-def _strings(doc: int, data: np.ndarray, at: np.ndarray, name: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _places(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``start`` and have ``count`` strings."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+
+
+def _strings(doc: int, raw: bytes, at: np.ndarray, name: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all strings in a document's open stretches, dealt out by the name of their sample."""
-    start, count = at >> COUNT_BITS, at & ((1 << COUNT_BITS) - 1)
+    data, origin = np.frombuffer(raw, np.uint8), _first_place(raw)
+    start, count = (at >> COUNT_BITS) - origin, at & ((1 << COUNT_BITS) - 1)
     order = np.argsort(start)
+    order = order[(start[order] >= 0) & (start[order] < len(data))]
     start, count, name = start[order], count[order], name[order]
     low = 0
     while low < len(start):
@@ -203,22 +221,24 @@ def _strings(doc: int, data: np.ndarray, at: np.ndarray, name: np.ndarray, bucke
         base, end = int(start[low]), int((start[low:high] + count[low:high]).max()) + LENGTH - 1
         part = data[base:end]
         sums = prefix_sums(part)
-        own = np.repeat(np.arange(low, high), count[low:high])
-        places = start[own] + np.arange(len(own)) - np.repeat(np.cumsum(count[low:high]) - count[low:high], count[low:high])
-        texts = _windows(part, sums, places - base, LENGTH)
-        yield _dealt(buckets, name[own].view(np.uint64), [texts, np.full(len(own), doc, np.int64), places], ["text", "doc", "at"])
+        texts = _windows(part, sums, _places(start[low:high], count[low:high]) - base, LENGTH)
+        # Document and place travel once a run, so a string costs little more than its hash.
+        names = name[low:high].view(np.uint64)
+        by_run = _dealt(buckets, names, [np.full(high - low, doc, np.int64), start[low:high] + origin, count[low:high]], ["doc", "at", "count"])
+        by_text = _dealt(buckets, np.repeat(names, count[low:high]), [texts], ["text"])
+        yield pa.RecordBatch.from_arrays([*by_text.columns, *by_run.columns[1:]], names=["bucket", "text", "doc", "at", "count"])
         low = high
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep=kept) -> DataFrame:
     """``doc_id, kept_bytes, n_bytes, n_removed, n_spans``: what is left of every text as UTF-8 bytes.
 
     A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier: in a document
     with a smaller id, or further up in the same one. NULL texts count as empty. Repeated rows of
-    one id are one document; rows without an id are left whole.
+    one id are one document, different texts of one id are several; rows without an id are left whole.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    runs = repeated_strings(rows.where("id IS NOT NULL")).groupBy("id").agg(F.collect_list("at").alias("runs"))
+    runs = repeated_strings(rows.where("id IS NOT NULL"), keep).groupBy("id").agg(F.collect_list("at").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,12 +254,13 @@ def _left(texts: pa.Array, runs: pa.Array) -> list[pa.Array]:
     for text, own in zip(texts, runs, strict=True):
         raw = text.as_buffer().to_pybytes()
         sizes.append(len(raw))
-        if not own.is_valid:
+        at = np.sort(np.asarray(own.values)) - (_first_place(raw) << COUNT_BITS) if own.is_valid else np.zeros(0, np.int64)
+        at = at[(at >= 0) & (at >> COUNT_BITS < len(raw))]
+        if not len(at):
             rest.append(raw)
             removed.append(0)
             spans.append(0)
             continue
-        at = np.sort(np.asarray(own.values))
         start = at >> COUNT_BITS
         end = np.maximum.accumulate(start + (at & ((1 << COUNT_BITS) - 1)) + LENGTH - 1)
         first = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
@@ -252,5 +273,6 @@ def _left(texts: pa.Array, runs: pa.Array) -> list[pa.Array]:
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a checksum of the rest."""
-    left = remove_repeats(table(spark, source_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    with Scratch(spark) as scratch:
+        left = remove_repeats(table(spark, source_dir, "documents"), keep=scratch.keep)
+        return kept(left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")), "kept_text")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +20,16 @@ def written(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """``df`` written once as Parquet in the shared folder and read back, with the folder's path.
 
     Cuts the lineage, so a lost executor costs a reread and not a recomputation, and lets
-    several later steps use a costly result. A session without ``spark.checkpoint.dir`` (a
-    single-machine test) gets a temporary folder of its own.
+    several later steps use a costly result. The session must name a shared folder in
+    ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getConf().get("spark.checkpoint.dir", None) and not context.getCheckpointDir():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="docforge-"))
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
-    # Spark deletes the shuffle files of finished steps when their plans are garbage-collected.
-    context._jvm.System.gc()
+    # Spark deletes the shuffle files of finished steps when their plans are garbage-collected, and
+    # holds on to the last one until another job has run.
+    spark.range(1).count()
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
