@@ -39,6 +39,8 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
     Columns are matched by name and reordered; columns the target does not declare are
     dropped; declared nullable columns that are missing come out NULL; types are cast where
-    Spark allows it safely (``DataFrame.to`` rejects lossy casts such as string to int).
+    Spark allows it safely (``DataFrame.to`` rejects lossy casts such as string to int). The output
+    has the declared types to the letter, also where nested values that are never NULL are declared nullable.
     """
-    return df.to(schema)
+    matched = df.to(schema)
+    return matched.select(*(matched[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema.fields))

@@ -2,8 +2,14 @@
 
 A collection lives in one folder of a shared file system::
 
-    <root>/<name>/versions/<version>/   immutable parquet data, one folder per publish
-    <root>/<name>/_log/<seq>.json       one small JSON entry per publish or rollback
+    <root>/<name>/versions/<version>/     immutable parquet data written by one publish
+    <root>/<name>/replaced/<version>/     keys whose earlier documents that publish replaced
+    <root>/<name>/_layers/<version>.json  the folders a version is made of, if it shares some
+    <root>/<name>/_log/<seq>.json         one small JSON entry per publish, rollback or clean-up
+
+A refresh of a few documents writes only these and the keys they replace; the new version refers to
+the folders of the earlier one for everything else. Inside a file, rows carry the number of their write
+batch, so batches stay small and files large.
 
 A publish writes a complete new version first (Spark's commit protocol makes the files appear
 only when every task has succeeded) and only then appends a log entry that points the stable
@@ -24,6 +30,7 @@ import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +44,17 @@ log = logging.getLogger(__name__)
 #: How often a switch is retried when another publisher appends a log entry concurrently.
 SWITCH_ATTEMPTS = 20
 
-#: Rows per data file of a published version, the bulk-write batch size of the collections.
+#: Documents per write batch, the bulk-write batch size of the collections.
 DEFAULT_BATCH_ROWS = 1000
+#: Column of the batch number in data files; rows are served without it.
+BATCH = "__batch"
+#: Folders a version may be made of before a refresh writes it as a whole again.
+MAX_LAYERS = 8
+#: Low bits of a batch number count within a task, the others tell the task.
+_TASK_SHIFT = 33
+
+#: Folders that this process wrote. Clean-ups delete no others.
+_written_here: set[str] = set()
 
 
 @dataclass
@@ -68,6 +84,9 @@ class Collection:
     def version_path(self, version: str) -> str:
         return f"{self.location}/versions/{version}"
 
+    def replaced_path(self, version: str) -> str:
+        return f"{self.location}/replaced/{version}"
+
     def _log_names(self) -> list[str]:
         return sorted(n for n in files.list_names(self.spark, f"{self.location}/_log")
                       if n.endswith(".json") and n[:-5].isdigit())
@@ -91,9 +110,34 @@ class Collection:
             raise LookupError(f"collection {self.name!r} has no {which} version")
         return self.read_version(version)
 
+    def layers(self, version: str) -> list[dict]:
+        """The folders of a version: ``rows`` names one, ``without`` the key lists its replaced documents are in."""
+        path = f"{self.location}/_layers/{version}.json"
+        if files.exists(self.spark, path):
+            return json.loads(files.read_text(self.spark, path))
+        return [{"rows": version, "without": [], "key": None}]
+
+    def _layer(self, layer: dict) -> DataFrame:
+        rows = self.spark.read.parquet(self.version_path(layer["rows"]))
+        if not layer["without"]:
+            return rows
+        gone = self.spark.read.parquet(*(self.replaced_path(v) for v in layer["without"]))
+        return rows.join(gone, rows[layer["key"]].eqNullSafe(gone["__k"]), "left_anti")
+
     def read_version(self, version: str) -> DataFrame:
         """The rows of one version, whatever the names currently point at."""
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.version_path(version))
+        return reduce(DataFrame.unionByName, map(self._layer, self.layers(version))).drop(BATCH)
+
+    def batches(self, version: str) -> DataFrame:
+        """``batch, n_documents`` of every write batch of a version."""
+        rows = reduce(DataFrame.unionByName, (self._layer(x).select(F.struct(F.lit(x["rows"]).alias("written_by"), F.col(BATCH).alias("number")).alias("batch"))
+                                              for x in self.layers(version)))
+        return rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n_documents"))
+
+    def read_batch(self, version: str, batch) -> DataFrame:
+        """The documents of one write batch. File statistics spare all parts of the files that lie outside it."""
+        layer = next(x for x in self.layers(version) if x["rows"] == batch["written_by"])
+        return self._layer(layer).where(F.col(BATCH) == batch["number"]).drop(BATCH)
 
     def served_after(self, result: PublishResult) -> DataFrame:
         """What the stable name served right after ``result``: its version if it published, else
@@ -112,11 +156,12 @@ class Collection:
 
     # -- changes -------------------------------------------------------------------------
     def _append_log(self, action: str, current: str | None, previous: str | None,
-                    n_rows: int | None, note: str | None = None, state: dict | None = None) -> dict:
+                    n_rows: int | None, note: str | None = None, state: dict | None = None,
+                    at: dt.datetime | None = None, **more) -> dict:
         st = state if state is not None else self.state()
         seq = (st["seq"] + 1) if st else 1
         entry = {"seq": seq, "action": action, "current": current, "previous": previous,
-                 "n_rows": n_rows, "at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note}
+                 "n_rows": n_rows, "at": (at or dt.datetime.now(dt.timezone.utc)).isoformat(), "note": note, **more}
         files.write_text_once(self.spark, f"{self.location}/_log/{seq:012d}.json", json.dumps(entry))
         return entry
 
@@ -124,36 +169,40 @@ class Collection:
                       batch_bytes: int | None = None) -> tuple[str, int]:
         """Write ``df`` as a new immutable version; returns its name and row count.
 
-        Every data file is one write batch of at most ``batch_rows`` documents and, with
+        Consecutive rows of a file share a batch number. A batch has at most ``batch_rows`` documents and, with
         ``batch_bytes``, at most that many bytes of document JSON (a larger document is a batch
-        of its own). The row count is observed during the write itself, so the data is
-        computed once.
+        of its own). Files are as large as the tasks that write them. The row count is observed during the
+        write itself, so the data is computed once.
         """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         written = Observation(f"written_{uuid.uuid4().hex[:8]}")
         observed = df.observe(written, F.count(F.lit(1)).alias("n"))
-        writer_input = observed
-        partition_by: list[str] = []
-        if batch_bytes is not None:
-            writer_input = assign_batches(observed.withColumn("__bytes", document_bytes_column(observed)),
-                                          batch_rows, batch_bytes)
-            partition_by = ["batch"]
-        (writer_input.write.mode("errorifexists").partitionBy(*partition_by)
-         .option("maxRecordsPerFile", batch_rows).parquet(self.version_path(version)))
+        if batch_bytes is None:
+            row = F.monotonically_increasing_id()
+            nth = F.floor(row.bitwiseAND((1 << _TASK_SHIFT) - 1) / batch_rows)
+        else:
+            observed = assign_batches(observed.withColumn("__bytes", document_bytes_column(observed)), batch_rows, batch_bytes)
+            nth = F.col("batch")
+        number = F.shiftleft(F.spark_partition_id().cast("long"), _TASK_SHIFT) + nth
+        _written_here.add(self.version_path(version))
+        observed.select(*(F.col(f"`{c}`") for c in df.columns), number.alias(BATCH)).write.parquet(self.version_path(version))
         return version, int(written.get["n"])
 
     def switch_to(self, version: str, n_rows: int | None, action: str = "publish",
-                  note: str | None = None) -> dict:
+                  note: str | None = None, at: dt.datetime | None = None, onto: str | None = None) -> dict:
         """Point the stable name at ``version`` and the previous name at the current one.
 
         If another publisher appends a log entry at the same moment, the state is read again
-        and the switch retried on top of it, so the last switch wins and no entry is lost.
+        and the switch retried on top of it, so the last switch wins and no entry is lost. A version
+        that builds on another one names it in ``onto``; it fails if readers have moved on from that.
         """
         for attempt in range(SWITCH_ATTEMPTS):
             st = self.state()
+            if onto is not None and st["current"] != onto:
+                raise RuntimeError(f"collection {self.name!r} was published again while {version} was built on {onto}")
             try:
                 entry = self._append_log(action, version, st.get("current") if st else None, n_rows, note,
-                                         state=st or {})
+                                         state=st or {}, at=at)
                 break
             except FileExistsError:
                 if attempt == SWITCH_ATTEMPTS - 1:
@@ -164,7 +213,7 @@ class Collection:
 
     def publish(self, df: DataFrame, *, required: Mapping[str, DataFrame] | None = None,
                 id_col: str | None = None, batch_rows: int = DEFAULT_BATCH_ROWS,
-                batch_bytes: int | None = None, note: str | None = None) -> PublishResult:
+                batch_bytes: int | None = None, note: str | None = None, at: dt.datetime | None = None) -> PublishResult:
         """Fully refresh the collection with ``df``.
 
         ``required`` names inputs that must have rows, checked in order before anything is
@@ -200,7 +249,7 @@ class Collection:
             result.skip_reason = "result"
             log.info("collection %s: skipped, the result is empty", self.name)
             return result
-        entry = self.switch_to(version, n_written, note=note)
+        entry = self.switch_to(version, n_written, note=note, at=at)
         result.previous_version = entry["previous"]
         result.published = True
         log.info("collection %s: published version %s (%d rows built, %d written, %s without id); "
@@ -259,12 +308,28 @@ def replace_groups(collection: Collection, rebuilt: DataFrame, touched: DataFram
     """Publish the current rows minus every group in ``touched`` (a one-column frame of keys),
     plus ``rebuilt``, which holds the complete new rows of those groups.
 
-    With ``include_null_group`` the rows whose key is NULL count as one more touched group.
+    Only ``rebuilt`` and the keys are written; everything else stays in the files of earlier versions. With
+    ``include_null_group`` the rows whose key is NULL count as one more touched group. A refresh that
+    leaves no document is skipped.
     """
-    current = collection.read()
-    touched_keys = (touched.select(F.col(touched.columns[0]).alias("__k"))
-                    .where(F.col("__k").isNotNull()).distinct())
-    kept = current.join(touched_keys, F.col(key) == F.col("__k"), "left_anti")
+    spark, base = collection.spark, collection.state()["current"]
+    version, n_new = collection.write_version(rebuilt)
+    keys = touched.select(F.col(touched.columns[0]).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     if include_null_group:
-        kept = kept.where(F.col(key).isNotNull())
-    return collection.publish(kept.unionByName(rebuilt), note=note)
+        keys = keys.unionAll(keys.where("false").agg(F.max("__k").alias("__k")))
+    _written_here.add(collection.replaced_path(version))
+    keys.write.parquet(collection.replaced_path(version))
+    layers = [x | {"without": [*x["without"], version], "key": key} for x in collection.layers(base)]
+    files.write_text_once(spark, f"{collection.location}/_layers/{version}.json",
+                          json.dumps([*layers, {"rows": version, "without": [], "key": key}]))
+    if len(layers) >= MAX_LAYERS:
+        version, _ = collection.write_version(collection.read_version(version))
+    n_rows = collection.read_version(version).count()
+    result = PublishResult(collection.name, False, version=version, n_result_rows=n_rows, n_written=n_new)
+    if n_rows == 0:
+        result.skip_reason = "result"
+        return result
+    result.previous_version = collection.switch_to(version, n_rows, note=note, onto=base)["previous"]
+    result.published = True
+    log.info("collection %s: published version %s with %d documents, %d of them rewritten", collection.name, version, n_rows, n_new)
+    return result

@@ -153,17 +153,13 @@ def test_published_versions_respect_row_and_byte_caps(spark, sf_small, scratch):
     served = coll.read()
     assert served.columns == docs.columns
     assert spark_multiset(served) == spark_multiset(docs)
-    version = coll.version_path(result.version)
-    n_files = 0
-    for folder, _, names in os.walk(version):
-        for name in names:
-            if name.endswith(".parquet"):
-                part = spark.read.parquet(os.path.join(folder, name))
-                stats = part.agg(F.count(F.lit(1)).alias("n"), F.sum(document_bytes_column(part)).alias("b")).first()
-                assert stats.n <= 40
-                assert stats.b <= 30000 or stats.n == 1
-                n_files += 1
-    assert n_files >= 2
+    batches = coll.batches(result.version).collect()
+    for b in batches:
+        part = coll.read_batch(result.version, b["batch"])
+        stats = part.agg(F.count(F.lit(1)).alias("n"), F.sum(document_bytes_column(part)).alias("b")).first()
+        assert stats.n == b["n_documents"] <= 40
+        assert stats.b <= 30000 or stats.n == 1
+    assert len(batches) >= 2 and sum(b["n_documents"] for b in batches) == docs.count()
 
 
 def test_concurrent_switches_all_land(spark, scratch):
@@ -231,3 +227,61 @@ def test_summary_counts_built_rows_when_an_input_is_empty(spark, sf_small, scrat
     out = {r.collection: r for r in publishing.publish_all_collections(spark, f"{scratch}/in", f"{scratch}/out").collect()}
     assert not out["course_catalog"].published
     assert out["course_catalog"].n_result_rows == spark.read.parquet(f"{scratch}/in/training_ref.parquet").count()
+
+
+def _data_files(coll, version):
+    return {f for layer in coll.layers(version) for f in os.listdir(coll.version_path(layer["rows"])) if f.endswith(".parquet")}
+
+
+def test_batches_share_large_files(spark, scratch):
+    coll = Collection(spark, scratch, "large")
+    version = coll.publish(spark.range(0, 5500, 1, 2)).version
+    assert len(_data_files(coll, version)) == 2
+    sizes = [b["n_documents"] for b in coll.batches(version).collect()]
+    assert sorted(sizes) == [750, 750, 1000, 1000, 1000, 1000]
+    assert coll.read().columns == ["id"]
+
+
+def test_refresh_keeps_untouched_files_and_clean_up_spares_them(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from docforge.sinks import publish, retention
+
+    coll = Collection(spark, scratch, "shared")
+    day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k % 50 if k % 7 else None, f"v{k}") for k in range(400)]
+    first = coll.publish(spark.createDataFrame(rows, "id int, v string"), at=day)
+    want = [r for r in rows if r[0] not in (3, 4)]
+    for step in range(publish.MAX_LAYERS + 2):
+        null_group = step == 2
+        if null_group:
+            want = [r for r in want if r[0] is not None] + [(None, "fresh")]
+        want = [r for r in want if r[0] != 3] + [(3, f"new{step}")]
+        new = [(3, f"new{step}")] + [(None, "fresh")] * null_group
+        before = coll.state()["current"]
+        result = publish.replace_groups(coll, spark.createDataFrame(new, "id int, v string"), spark.createDataFrame([(3,), (4,)], "id int"), "id",
+                                        include_null_group=null_group)
+        assert result.n_written == len(new) and result.n_result_rows == len(want)
+        assert sorted(map(str, coll.read().collect())) == sorted(str(r) for r in spark.createDataFrame(want, "id int, v string").collect())
+        if step < publish.MAX_LAYERS - 1:
+            assert _data_files(coll, before) < _data_files(coll, result.version)
+        if step == 3:
+            later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=40)
+            assert first.version in retention.versions_due(coll, dt.timedelta(days=30), later)
+            assert retention.clean_up(coll, dt.timedelta(days=30), later) == []
+            assert os.path.exists(coll.version_path(first.version))  # still part of the current version
+            assert retention.versions_due(coll, dt.timedelta(days=30), later) == []
+    assert len(coll.layers(coll.state()["current"])) < publish.MAX_LAYERS
+    monkeypatch.setattr(publish, "_written_here", set())
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=80)
+    left = retention.clean_up(coll, dt.timedelta(days=30), later)
+    assert coll.version_path(first.version) in left and os.path.exists(coll.version_path(first.version))
+    assert coll.read().count() == len(want) and coll.read("previous").count() > 0
+
+
+def test_a_refresh_of_an_outdated_version_fails(spark, scratch):
+    coll = Collection(spark, scratch, "moved")
+    old = coll.publish(spark.range(3)).version
+    coll.publish(spark.range(4))
+    with pytest.raises(RuntimeError, match="published again"):
+        coll.switch_to(coll.write_version(spark.range(5))[0], 5, onto=old)
