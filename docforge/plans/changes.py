@@ -75,28 +75,72 @@ def changed_rows(df: DataFrame, since: str) -> DataFrame:
     return df.where(F.col("update_date") >= F.to_timestamp_ntz(F.lit(since)))
 
 
+def _rebuild(collection: Collection, training: DataFrame, tags: DataFrame, touched: DataFrame, null_group: bool,
+             note: str | None) -> PublishResult:
+    """Publish the catalogue with the documents of the ids in ``touched`` built anew from all of their rows."""
+    key = catalog.KEY
+    training = training.select(src.TRAINING_COLUMNS)
+    t_touched = training.join(touched, F.col(key) == F.col("__t"), "left_semi")
+    if null_group:
+        t_touched = t_touched.unionByName(training.where(F.col(key).isNull()))
+    g_touched = tags.join(touched, F.col(key) == F.col("__t"), "left_semi")
+    return replace_groups(collection, catalog.build_course_catalog(t_touched, g_touched), touched, "trainingObjectId",
+                          include_null_group=null_group, note=note)
+
+
 def refresh_catalog(collection: Collection, training: DataFrame, tags: DataFrame, since: str) -> PublishResult:
     """Refresh a published catalogue from sources whose rows changed at or after ``since``.
 
     Touched ids are those occurring in a changed training or tag row. Their documents are
-    rebuilt from all of their rows, the other documents are carried over from the current
-    version, and the result is published as a new version whose log entry records ``since``
-    as the change boundary for the next refresh. Training rows without an id form one group;
-    it is rebuilt when a changed training row has no id.
+    rebuilt from all of their rows; the other documents stay in the files they are in. The new version's log
+    entry records ``since`` as the change boundary for the next refresh. Training rows without an id form one
+    group; it is rebuilt when a changed training row has no id.
     """
     key = catalog.KEY
-    training = training.select(src.TRAINING_COLUMNS)
     touched = (changed_rows(training, since).select(F.col(key).alias("__t"))
                .unionByName(changed_rows(tags, since).select(F.col(key).alias("__t")))
                .where(F.col("__t").isNotNull()).distinct())
-    null_group_changed = not changed_rows(training, since).where(F.col(key).isNull()).isEmpty()
-    t_touched = training.join(touched, F.col(key) == F.col("__t"), "left_semi")
-    if null_group_changed:
-        t_touched = t_touched.unionByName(training.where(F.col(key).isNull()))
-    g_touched = tags.join(touched, F.col(key) == F.col("__t"), "left_semi")
-    rebuilt = catalog.build_course_catalog(t_touched, g_touched)
-    return replace_groups(collection, rebuilt, touched, "trainingObjectId",
-                          include_null_group=null_group_changed, note=f"changes_since={since}")
+    null_group = not changed_rows(training, since).where(F.col(key).isNull()).isEmpty()
+    return _rebuild(collection, training, tags, touched, null_group, f"changes_since={since}")
+
+
+def source_state(rows: DataFrame, key: str) -> DataFrame:
+    """``key, row, n``: how often each row content occurs, as a hash. Small enough to keep from one load to the next."""
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    # The hash passes over NULLs, so which columns are NULL counts as content too.
+    return (rows.select(F.col(key).alias("key"), F.xxhash64(*columns, *(c.isNull() for c in columns)).alias("row"))
+            .groupBy("key", "row").agg(F.count("*").alias("n")))
+
+
+def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys, NULL included, whose rows differ between two source states: added, deleted, changed or repeated more or less often."""
+    return (before.unionByName(after.withColumn("n", -F.col("n"))).groupBy("key", "row").agg(F.sum("n").alias("n"))
+            .where("n <> 0").select("key").distinct())
+
+
+def align_catalog(collection: Collection, training: DataFrame, tags: DataFrame, training_before: DataFrame,
+                  tags_before: DataFrame) -> tuple[PublishResult, DataFrame | None]:
+    """Bring a published catalogue into line with its sources, deleted rows included.
+
+    ``training_before`` and ``tags_before`` are the :func:`source_state` of the sources that the current version was
+    built from. Only documents of ids whose rows differ are written. Also returns ``trainingObjectId, outcome`` of these ids:
+    ``removed``, ``replaced`` or ``added``. If a source is empty now, nothing is published and there is no such frame.
+    """
+    for name, frame in ((src.TRAINING_REF, training), (src.TRAINING_TAXONOMY_TAG, tags)):
+        if frame.isEmpty():
+            return PublishResult(collection.name, False, skip_reason=name), None
+    training_keys = changed_keys(training_before, source_state(training, catalog.KEY))
+    # Tags without an id belong to no document.
+    touched = (training_keys.unionByName(changed_keys(tags_before, source_state(tags, catalog.KEY)).where("key IS NOT NULL"))
+               .select(F.col("key").alias("__t")).distinct())
+    before = collection.read()
+    null_group = not training_keys.where("key IS NULL").isEmpty()
+    result = _rebuild(collection, training, tags, touched, null_group, "aligned")
+    ids = [df.join(touched, F.col("trainingObjectId").eqNullSafe(F.col("__t")), "left_semi").select("trainingObjectId").distinct()
+           for df in (before, collection.served_after(result))]
+    sides = ids[0].withColumn("side", F.lit(1)).unionByName(ids[1].withColumn("side", F.lit(2)))
+    total = F.sum("side")
+    return result, sides.groupBy("trainingObjectId").agg(F.when(total == 1, "removed").when(total == 2, "added").otherwise("replaced").alias("outcome"))
 
 
 def last_change_boundary(collection: Collection) -> str | None:

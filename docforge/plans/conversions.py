@@ -3,6 +3,8 @@ type conversion and conformance to the target's declared schema."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -17,7 +19,7 @@ from docforge.operators.normalize import narrow_decimals, normalize_types
 from docforge.operators.shape import conform_schema, rename_positional
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
-from docforge.sources.readers import read_query, read_table, table_path
+from docforge.sources.readers import read_query, read_query_in_slices, read_table, table_path
 
 #: Declared field types of the catalogue index: text and keyword fields as strings, hours and
 #: price as doubles, times as document time text, and the nested taxonomy objects.
@@ -35,6 +37,15 @@ def source_query_read(spark: SparkSession, source_dir: str, view: str = "trainin
     return read_query(spark, f"SELECT {', '.join(src.TRAINING_COLUMNS)} FROM parquet.`{path}`", view=view)
 
 
+def tag_query_parallel_read(spark: SparkSession, source_dir: str, view: str = "tag_query", slices: int = 8,
+                            lower: dt.datetime = dt.datetime(2015, 1, 1), upper: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Read the largest source view, the tags, through a query in several slices of its update time."""
+    session.prepare(spark)
+    path = table_path(source_dir, src.TRAINING_TAXONOMY_TAG)
+    query = f"SELECT training_object_id, {src.TAG_COLUMNS[1]} AS tag, update_date FROM parquet.`{path}`"
+    return read_query_in_slices(spark, query, "update_date", lower, upper, slices, view=view)
+
+
 def whole_table_cached_read(spark: SparkSession, source_dir: str, view: str = "role_path_cached") -> DataFrame:
     """Register the whole path table as a cached view; every action in the job sees the same rows.
 

@@ -7,8 +7,10 @@ columns and pushes filters into the scan of every source.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
@@ -46,12 +48,12 @@ def read_table(spark: SparkSession, location: str, *, view: str | None = None, f
 
 
 def read_query(spark: SparkSession, query: str, *, view: str | None = None, fmt: str | None = None,
-               options: Mapping[str, str] | None = None) -> DataFrame:
+               options: Mapping[str, str] | None = None, name: str | None = None) -> DataFrame:
     """Run a query at the source and return its result, registered as ``view``.
 
     With ``fmt`` unset the query is Spark SQL over already registered views or catalog
     tables; otherwise it is handed to the source connector through its ``query`` option
-    (JDBC and most warehouse connectors accept it).
+    (JDBC and most warehouse connectors accept it). ``name`` stands for the view in errors where none is registered.
     """
     try:
         if fmt is None:
@@ -59,7 +61,42 @@ def read_query(spark: SparkSession, query: str, *, view: str | None = None, fmt:
         else:
             df = spark.read.format(fmt).options(**dict(options or {})).option("query", query).load()
     except Exception as exc:
-        raise SourceReadError(f"cannot read source query for view {view!r}: {exc}") from exc
+        raise SourceReadError(f"cannot read source query for view {view or name!r}: {exc}") from exc
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
+def slice_predicates(column: str, lower, upper, slices: int) -> list[str]:
+    """SQL conditions that share out all rows of a source by ``column``, every row to exactly one.
+
+    ``lower`` and ``upper`` are integers, dates or times and only say where to cut: the first slice also has what lies below
+    and the rows without a value, the last one what lies above.
+    """
+    if slices < 2:
+        return ["1 = 1"]
+    width = upper - lower
+    cuts = [lower + (width * k // slices if isinstance(lower, int) else width * k / slices) for k in range(1, slices)]
+
+    def literal(v) -> str:
+        kind = "TIMESTAMP" if isinstance(v, dt.datetime) else "DATE"
+        return str(v) if isinstance(v, int) else f"{kind} '{v}'"
+
+    marks = list(map(literal, sorted(set(cuts))))
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(marks, marks[1:])]
+    return [f"{column} < {marks[0]} OR {column} IS NULL", *between, f"{column} >= {marks[-1]}"]
+
+
+def read_query_in_slices(spark: SparkSession, query: str, column: str, lower, upper, slices: int, *, view: str | None = None,
+                         fmt: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Run a query at the source as several smaller ones, each over its own connection and task.
+
+    The result is that of :func:`read_query`, whatever the bounds and the number of slices; these decide only how evenly the work
+    is shared. See :func:`slice_predicates` for the bounds.
+    """
+    parts = [read_query(spark, f"SELECT * FROM ({query}) sliced WHERE {where}", fmt=fmt, options=options, name=view)
+             for where in slice_predicates(column, lower, upper, slices)]
+    df = reduce(DataFrame.unionAll, parts)
     if view:
         df.createOrReplaceTempView(view)
     return df
