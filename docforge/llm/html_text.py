@@ -12,6 +12,7 @@ page. Such elements are left out only if they don't hold most of the page's text
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -55,11 +56,14 @@ LEVELS = 5
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skipped", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skipped", "in_article", "score", "chars", "link_chars", "branch", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, skipped: object):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.score, self.chars, self.link_chars = 0.0, 0, 0
+        self.branch: _Node | None = None
+        self.kept = False
 
 
 def _points(text: str, links: int = 0) -> float:
@@ -82,6 +86,9 @@ class _Page(HTMLParser):
         self.outermost: dict = {}
         self.headed: set = set()
         self.open = [_Node("html", None, False)]
+        #: All elements, parents before their children, and how many of each kind are open.
+        self.nodes = list(self.open)
+        self.n_open = Counter({"html": 1})
         self.blocks: list[tuple[_Node, str, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
@@ -104,9 +111,12 @@ class _Page(HTMLParser):
         if any(n.tag in BLOCK for n in self.open[at:]):
             self.end_block()
         self.links -= sum(n.tag == "a" for n in self.open[at:])
+        self.n_open.subtract(n.tag for n in self.open[at:])
         del self.open[at:]
 
     def close_open(self, tags: set[str], bounds: set[str]) -> None:
+        if not any(self.n_open[t] for t in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
                 self.close_until(at)
@@ -118,7 +128,7 @@ class _Page(HTMLParser):
         """``True`` or a key if the element is to be skipped, else ``False``."""
         if tag in SKIPPED:
             return True
-        in_article = any(n.tag in ("article", "main") for n in self.open)
+        in_article = self.open[-1].in_article
         if tag == "header":
             return not in_article
         if tag in ("html", "body", "main"):
@@ -154,7 +164,7 @@ class _Page(HTMLParser):
             if tag == "br" and self.parts:
                 self.parts.append(" ")
             return
-        if tag in ("html", "body") and any(n.tag == tag for n in self.open):
+        if tag in ("html", "body") and self.n_open[tag]:
             return
         self.links += tag == "a"
         skipped = self.open[-1].skipped
@@ -169,11 +179,15 @@ class _Page(HTMLParser):
         if skipped and not self.open[-1].skipped:
             self.end_block() if tag in BLOCK else self.parts.append(" ")
         self.open.append(_Node(tag, self.open[-1], skipped))
+        self.nodes.append(self.open[-1])
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.n_open[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 self.close_until(at)
@@ -230,9 +244,8 @@ def main_text(html: str | None) -> str:
     scored: dict[int, _Node] = {}
     long_enough = any(len(text) >= SCORING_CHARS for _, text, _ in page.blocks)
     for holder, text, links in page.blocks:
-        for node in _ancestors(holder):
-            node.chars += len(text)
-            node.link_chars += links
+        holder.chars += len(text)
+        holder.link_chars += links
         if len(text) < SCORING_CHARS and long_enough:
             continue
         points = _points(text, links)
@@ -243,21 +256,32 @@ def main_text(html: str | None) -> str:
                 break
             node.score += points / (1, 2, 6, 9, 12)[level]
             scored[id(node)] = node
+    for node in reversed(page.nodes[1:]):
+        node.parent.chars += node.chars
+        node.parent.link_chars += node.link_chars
     best = max(scored.values(), key=lambda n: n.score * (1 - _density(n)))
     whole = [n for n in _ancestors(best) if n.tag in ("article", "main")]
     best = next((n for n in reversed(whole) if n.tag == "article"), whole[-1] if whole else best)
-    chosen = {id(best)}
-    if not whole and best.parent is not None:
-        enough = max(3.0, 0.2 * best.score)
-        for holder, text, links in page.blocks:
-            for node in _ancestors(holder):
-                if node.parent is best.parent:
-                    paragraph = node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _density(node) < 0.25
-                    if paragraph or node.score * (1 - _density(node)) >= enough:
-                        chosen.add(id(node))
-        if best.tag in ("html", "body"):
-            chosen = {id(best)}
-    return "\n".join(text for holder, text, _ in page.blocks if any(id(n) in chosen for n in _ancestors(holder)))
+    best.kept = True
+    if not whole and best.parent is not None and best.tag not in ("html", "body"):
+        _keep_siblings(page, best)
+    for node in page.nodes[1:]:
+        node.kept |= node.parent.kept
+    return "\n".join(text for holder, text, _ in page.blocks if holder.kept)
+
+
+def _keep_siblings(page: _Page, best: _Node) -> None:
+    """Keep the siblings of the best container that are paragraphs or score well, and all running text between kept ones."""
+    enough = max(3.0, 0.2 * best.score)
+    for node in page.nodes[1:]:
+        node.branch = node if node.parent is best.parent else node.parent.branch
+    siblings = list(dict.fromkeys(holder.branch for holder, _, _ in page.blocks if holder.branch is not None))
+    for node in siblings:
+        paragraph = node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and _density(node) < 0.25
+        node.kept |= paragraph or node.score * (1 - _density(node)) >= enough
+    places = [k for k, node in enumerate(siblings) if node.kept]
+    for node in siblings[places[0]:places[-1]]:
+        node.kept |= _density(node) < 0.5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

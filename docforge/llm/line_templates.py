@@ -1,8 +1,8 @@
 """Line de-duplication with a template tree of fixed depth.
 
-A line descends by its number of words and its first words to a leaf. Words with digits count as
-variable from the start; within a leaf, a word that does not recur at its place is variable too.
-What remains is the line's template. Words are compared
+A line descends by its number of words and its first words to a leaf. Words with digits are number
+fields, all alike; within a leaf, a word that does not recur at its place is variable.
+What remains is the line's template, in which plain words must outweigh the number fields. Words are compared
 without regard to the case of ASCII letters. Lines whose template recurs in many documents are boilerplate
 and go, except in the first document that has it.
 """
@@ -23,8 +23,9 @@ from docforge.llm.work import WHITE_SPACE, Scratch, kept, table
 DEPTH = 3
 #: Documents a template must occur in to count as boilerplate.
 MIN_DOCUMENTS = 5
-#: Least share of a line's words that its template fixes.
+#: Least share of a line's words that its template fixes, number fields included, and least share of plain words among all.
 FIXED_SHARE = 0.8
+PLAIN_SHARE = 0.5
 
 
 def _document_key(doc_id: Column, text: Column) -> Column:
@@ -65,6 +66,9 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       min_documents: int = MIN_DOCUMENTS, fixed_share: float = FIXED_SHARE) -> DataFrame:
     """``document, line`` of every line to drop: its document's key and its place in it, from 0."""
     rows = docs.select(_document_key(docs[doc_id], docs[text]).alias("document"), docs[doc_id].cast("long").alias("id"), docs[text].alias("text"))
+    # Only where rows repeat are the texts worth a shuffle.
+    if not rows.groupBy("document").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        rows = rows.dropDuplicates(["document"])
     lines = rows.mapInArrow(_lines_of(depth), "document long, id long, line int, leaf long, words array<int>")
     # Leaves that too few documents reach need no templates; counting them takes only hashes.
     leaves = (lines.groupBy("leaf", "document").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("n"))
@@ -76,15 +80,15 @@ def boilerplate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _recurring(busy: DataFrame, min_documents: int, fixed_share: float) -> DataFrame:
     """``document, line`` of the lines whose template recurs, without each template's first document."""
-    # Words that recur at their place in the leaf are fixed, others variable.
+    # Words and number fields that recur at their place in the leaf are fixed, others variable.
     places = busy.select("leaf", "document", "line", "id", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
-    fixed = (places.where(F.col("word") != 0).groupBy("leaf", "at", "word").agg(F.count("*").alias("uses"))
+    fixed = (places.groupBy("leaf", "at", "word").agg(F.count("*").alias("uses"))
              .where(F.col("uses") >= min_documents).select("leaf", "at", "word"))
     hashed = F.xxhash64("at", "word")
     templates = (places.join(fixed, ["leaf", "at", "word"]).groupBy("document", "line", "leaf")
-                 .agg(F.min("id").alias("id"), F.max("n").alias("n"), F.count("*").alias("n_fixed"),
+                 .agg(F.min("id").alias("id"), F.max("n").alias("n"), F.count("*").alias("n_fixed"), F.count_if(F.col("word") != 0).alias("n_plain"),
                       F.sum(hashed.cast("decimal(20,0)")).alias("template"))
-                 .where(F.col("n_fixed") >= fixed_share * F.col("n")))
+                 .where((F.col("n_fixed") >= fixed_share * F.col("n")) & (F.col("n_plain") >= PLAIN_SHARE * F.col("n"))))
     recurring = (templates.groupBy("leaf", "template", "document").agg(F.min("id").alias("id"))
                  .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min(F.struct("id", "document")).alias("first"))
                  .where(F.col("documents") >= min_documents).select("leaf", "template", F.col("first.document").alias("first")))
