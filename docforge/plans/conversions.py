@@ -19,7 +19,7 @@ from docforge.operators.normalize import narrow_decimals, normalize_types
 from docforge.operators.shape import conform_schema, rename_positional
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
-from docforge.sources.readers import read_query, read_query_in_slices, read_table, table_path
+from docforge.sources.readers import cached_view, read_query, read_query_in_slices, read_table, table_path
 
 #: Declared field types of the catalogue index: text and keyword fields as strings, hours and
 #: price as doubles, times as document time text, and the nested taxonomy objects.
@@ -47,15 +47,15 @@ def tag_query_parallel_read(spark: SparkSession, source_dir: str, view: str = "t
 
 
 def whole_table_cached_read(spark: SparkSession, source_dir: str, view: str = "role_path_cached") -> DataFrame:
-    """Register the whole path table as a cached view; every action in the job sees the same rows.
+    """Register the whole path table as a cached view while the job runs, and return the rows that it saw.
 
-    The returned rows come from the cache, which the caller releases with
-    ``spark.catalog.uncacheTable(view)`` when its job ends.
+    They are written to the shared folder once, so nothing stays cached afterwards.
     """
     df = read_table(spark, table_path(source_dir, src.ROLE_PATH)).select(src.PATH_COLUMNS)
-    df.createOrReplaceTempView(view)
-    spark.catalog.cacheTable(view)
-    return spark.table(view)
+    folder = session.fresh_folder(spark, "cached/role_path")
+    with cached_view(df, view):
+        spark.table(view).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def positional_rename_training(spark: SparkSession, source_dir: str) -> DataFrame:

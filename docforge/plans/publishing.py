@@ -4,7 +4,7 @@ JSON lines, and report the publish gate."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +96,16 @@ def role_hierarchy_publish(spark: SparkSession, source_dir: str, root: str | Non
     return Collection(spark, collections_root(spark, root), ROLE_HIERARCHY).served_after(result)
 
 
+def hierarchy_publish_chosen_documents(spark: SparkSession, source_dir: str, root: str | None = None,
+                                       order_by: Sequence[str] = ("jrpToDate", "jrscToDate", "jrcToDate"), on_null_id: str = "keep") -> DataFrame:
+    """The hierarchy published by path id, where the document valid longest wins and those without an id all stay."""
+    served = Collection(spark, root or session.fresh_folder(spark, "collections"), ROLE_HIERARCHY)
+    result = served.publish(hierarchy.role_hierarchy_frame(spark, source_dir), id_col=hierarchy.HIERARCHY_ID, order_by=order_by,
+                            on_null_id=on_null_id, batch_bytes=HIERARCHY_BATCH_BYTES)
+    log.info("collection %s: %d documents have no id (%s)", ROLE_HIERARCHY, result.n_without_id, on_null_id)
+    return served.served_after(result)
+
+
 def course_catalog_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The catalogue collection as readers see it after a full-refresh publish."""
     _, result = publish_course_catalog(spark, source_dir, root)

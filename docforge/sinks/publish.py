@@ -28,7 +28,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -212,8 +212,8 @@ class Collection:
         return entry
 
     def publish(self, df: DataFrame, *, required: Mapping[str, DataFrame] | None = None,
-                id_col: str | None = None, batch_rows: int = DEFAULT_BATCH_ROWS,
-                batch_bytes: int | None = None, note: str | None = None, at: dt.datetime | None = None) -> PublishResult:
+                id_col: str | None = None, order_by: Sequence[str] = (), on_null_id: str = "drop",
+                batch_rows: int = DEFAULT_BATCH_ROWS, batch_bytes: int | None = None, note: str | None = None, at: dt.datetime | None = None) -> PublishResult:
         """Fully refresh the collection with ``df``.
 
         ``required`` names inputs that must have rows, checked in order before anything is
@@ -221,8 +221,8 @@ class Collection:
         computed only once. Any empty one skips the publish: both names stay as they were and
         the result says which was empty (``"result"`` for the result). An empty result's version
         folder is never served. With
-        ``id_col`` the collection keeps one document per id: rows with a NULL id are not
-        published and are counted, and of several rows with one id the greatest row wins.
+        ``id_col`` the collection keeps one document per id and counts the rows without one; ``order_by`` and
+        ``on_null_id`` say which document wins and what happens to those rows, see :func:`dedupe_by_id`.
         """
         result = PublishResult(collection=self.name, published=False)
         for name, frame in (required or {}).items():
@@ -232,12 +232,14 @@ class Collection:
                 result.skip_reason = name
                 log.info("collection %s: skipped, required input %s is empty", self.name, name)
                 return result
+        if id_col is not None and on_null_id == "error" and (missing := df.where(F.col(id_col).isNull()).count()):
+            raise ValueError(f"collection {self.name}: {missing} documents have no {id_col}")
         built = Observation(f"built_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("n")]
         if id_col is not None:
             metrics.append(F.sum(F.col(id_col).isNull().cast("long")).alias("n_null_id"))
         observed = df.observe(built, *metrics)
-        to_write = dedupe_by_id(observed, id_col) if id_col is not None else observed
+        to_write = observed if id_col is None else dedupe_by_id(observed, id_col, order_by, "keep" if on_null_id == "keep" else "drop")
         version, n_written = self.write_version(to_write, batch_rows=batch_rows, batch_bytes=batch_bytes)
         stats = built.get
         result.n_result_rows = int(stats["n"])

@@ -1,4 +1,8 @@
+import pytest
+
+from docforge.operators.documents import dedupe_by_id
 from docforge.plans import catalog, hierarchy
+from docforge.sinks.publish import Collection
 from tests.oracle import assert_matches, sql_text
 
 
@@ -17,3 +21,22 @@ def test_documents_on_odd_tables(spark, sf_odd):
                           sql_text("role_hierarchy_documents")) > 0
     assert assert_matches(catalog.course_catalog_frame(spark, sf_odd), sf_odd,
                           sql_text("course_catalog_documents")) > 0
+
+
+def test_choice_of_documents_and_rows_without_an_id(spark, scratch):
+    rows = [(1, "2020", "b"), (1, None, "z"), (1, "2020", "c"), (2, None, "x"), (None, "n", "n"), (None, "n", "n")]
+    docs = spark.createDataFrame(rows, "id int, day string, v string").repartition(3)
+    chosen = [(1, "2020", "c"), (2, None, "x")]
+
+    def result(**options):
+        return sorted((tuple(r) for r in dedupe_by_id(docs, "id", **options).collect()), key=str)
+
+    assert result(order_by=["day"]) == chosen
+    assert result(order_by=["v"]) == [(1, None, "z"), (2, None, "x")]
+    assert result(order_by=["day"], on_null_id="keep") == [*chosen, (None, "n", "n"), (None, "n", "n")]
+    coll = Collection(spark, scratch, "strict")
+    for stops in (lambda: result(on_null_id="error"), lambda: coll.publish(docs, id_col="id", on_null_id="error")):
+        with pytest.raises(ValueError, match="2 documents have no id"):
+            stops()
+    assert coll.state() is None
+    assert coll.publish(docs, id_col="id", on_null_id="keep").n_written == 4
