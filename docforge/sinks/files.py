@@ -47,6 +47,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs_path(spark, path)
     stream = fs.open(p)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
-from docforge.sinks import files
+from docforge.sinks import bucketed, files
 from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.catalog_stream import TagStreamCatalog
 from docforge.streaming.hierarchy_stream import PathStreamHierarchy
@@ -89,6 +89,37 @@ def test_bucket_count_does_not_depend_on_the_first_write(spark, scratch, n_rows)
     assert table.read().count() == n_rows
 
 
+def test_full_buckets_split_when_a_merge_rewrites_them(spark, scratch, monkeypatch):
+    rows = spark.range(4000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    table = BucketedTable(spark, f"{scratch}/growing", "k", buckets=4)
+    table.write_all(rows)
+    before = table.folders()
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 20_000)
+    update = spark.createDataFrame([(3, "new"), (None, "no key")], "k long, v string")
+    (touched,) = {r[0] for r in update.where("k = 3").select(table.bucket_of(F.col("k"))).collect()}
+    table.replace_keys(update.where("k = 3"), update.select("k"))
+    after = table.folders()
+    assert {b: f for b, f in before.items() if b != touched} == {b: f for b, f in after.items() if b in before}
+    assert touched not in after and table.buckets == len(after) > 4
+    # A second merge into the smaller bucket leaves its former siblings alone, and no row is lost or doubled.
+    again = spark.createDataFrame([(3, "newer")], "k long, v string")
+    table.replace_keys(again, again.select("k"))
+    assert len(set(after.values()) - set(table.folders().values())) == 1
+    expected = {r.k: r.v for r in rows.collect()} | {3: "newer"}
+    assert sorted((r.k, r.v) for r in table.read().collect()) == sorted(expected.items())
+    found = table.read_keys(spark.range(0, 4000, 7).toDF("k"))
+    assert {r.k for r in found.collect()} == set(range(0, 4000, 7))
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 64])
+def test_rows_do_not_depend_on_the_number_of_buckets(spark, scratch, buckets):
+    table = BucketedTable(spark, f"{scratch}/any", "k", buckets=buckets)
+    table.write_all(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    update = spark.range(50, 150).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    table.replace_keys(update, update.select("k"))
+    assert table.read().agg(F.count("*"), F.countDistinct("k"), F.sum("v")).first() == (150, 150, 100)
+
+
 def test_merge_stopped_before_its_switch_loses_nothing(spark, scratch, monkeypatch):
     table = BucketedTable(spark, f"{scratch}/stopped", "k", buckets=2)
     table.write_all(spark.range(0, 20).select(F.col("id").alias("k"), F.lit(0).alias("v")))
