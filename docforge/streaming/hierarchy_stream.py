@@ -1,8 +1,8 @@
 """Build the role hierarchy documents while path rows arrive as a stream.
 
-Sub-categories and categories are static. Each micro-batch of path rows is stored in a folder
-named after its epoch (overwritten if the epoch is replayed, so it counts once). The documents
-of every sub-category the batch touches are then rebuilt from all stored paths of that
+Sub-categories and categories are static. Each micro-batch adds its path rows, marked with its epoch,
+to a table bucketed by sub-category; a replayed epoch replaces its own rows, so it counts once. The
+documents of every sub-category the batch touches are then rebuilt from all stored paths of that
 sub-category and replace its earlier documents in a bucketed table, which rewrites only the
 hash buckets those sub-categories fall in. A childless sub-category's single row with NULL path
 fields is retracted as soon as its first path arrives.
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from docforge import session
 from docforge.plans import hierarchy
 from docforge.plans import sources as src
-from docforge.sinks import files
 from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.sources import read_table_stream
 
@@ -28,16 +27,11 @@ class PathStreamHierarchy:
         self.category = category
         self.subcategory = subcategory
         self.work = work.rstrip("/")
-        self.paths_folder = f"{self.work}/paths"
+        self.paths = BucketedTable(spark, f"{self.work}/paths", "job_role_sub_category_id", buckets)
         self.documents = BucketedTable(spark, f"{self.work}/hierarchy_documents", "jobRoleSubCategoryId", buckets)
         self.staging = f"{self.work}/_staging"
         self.checkpoint = f"{self.work}/checkpoint"
 
-    def _paths_seen(self, schema) -> DataFrame:
-        if not files.exists(self.spark, self.paths_folder):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.paths_folder)
-
     def initialize(self, path_schema) -> None:
         if not self.documents.exists():
             no_paths = self.spark.createDataFrame([], path_schema)
@@ -45,20 +39,22 @@ class PathStreamHierarchy:
             self.documents.write_all(docs, self.staging)
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.select(src.PATH_COLUMNS)
-        batch.write.mode("overwrite").parquet(f"{self.paths_folder}/epoch={epoch_id:012d}")
-        touched = (batch.select(F.col("job_role_sub_category_id").alias("__t"))
-                   .where(F.col("__t").isNotNull()).distinct())
-        paths = self._paths_seen(batch.schema).select(src.PATH_COLUMNS)
+        # Paths without a sub-category are part of no document.
+        batch = batch.select(*src.PATH_COLUMNS, F.lit(epoch_id).cast("long").alias("epoch")).where("job_role_sub_category_id IS NOT NULL")
+        touched = batch.select(F.col("job_role_sub_category_id").alias("__t")).distinct()
+        if self.paths.exists():
+            earlier = self.paths.read_keys(touched).where(F.col("epoch") != epoch_id)
+            self.paths.replace_keys(earlier.unionByName(batch), touched, self.staging)
+        else:
+            self.paths.write_all(batch, self.staging)
         if not self.documents.exists():
-            docs = hierarchy.build_role_hierarchy(self.category, self.subcategory, paths)
+            docs = hierarchy.build_role_hierarchy(self.category, self.subcategory, self.paths.read().drop("epoch"))
             self.documents.write_all(docs, self.staging)
             return
         if touched.isEmpty():
             return
         subs = self.subcategory.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
-        paths = paths.join(touched, F.col("job_role_sub_category_id") == F.col("__t"), "left_semi")
-        rebuilt = hierarchy.build_role_hierarchy(self.category, subs, paths)
+        rebuilt = hierarchy.build_role_hierarchy(self.category, subs, self.paths.read_keys(touched).drop("epoch"))
         self.documents.replace_keys(rebuilt, touched.select(F.col("__t").cast("long")), self.staging)
 
     def run(self, path_stream: DataFrame) -> None:

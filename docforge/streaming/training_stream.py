@@ -1,10 +1,9 @@
 """Maintain the latest source row per training object while training rows arrive as a stream.
 
-The state store keeps, per training id, the greatest ``struct(update_date, row)`` seen so far
-(NULL update times count lowest; ties are broken by the row itself, so replays choose the same
-row). Each micro-batch emits the ids whose latest row changed, and ``foreachBatch`` replaces
-those ids in a bucketed keyed table, rewriting only the buckets they fall in. The keyed output
-is updated in place, and a replayed batch changes nothing.
+A bucketed keyed table holds, per training id, the row with the greatest ``struct(update_date, row)``
+seen so far (NULL update times count lowest; ties are broken by the row itself, so replays choose the
+same row). Each micro-batch compares its rows with those held for the same ids and rewrites only the
+buckets they fall in. The table is the only state, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -28,17 +27,21 @@ class TrainingLatestStream:
         self.staging = f"{self.work}/_staging"
         self.checkpoint = f"{self.work}/checkpoint"
 
-    def apply_batch(self, changed: DataFrame, epoch_id: int) -> None:
-        self.table.replace_keys(changed, changed.select(KEY), self.staging)
-
-    def run(self, training_stream: DataFrame) -> None:
+    def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        touched = batch.select(KEY).distinct()
+        if self.table.exists():
+            batch = batch.unionByName(self.table.read_keys(touched))
         cols = [c for c in src.TRAINING_COLUMNS if c != KEY]
-        latest = (training_stream.where(F.col(KEY).isNotNull()).groupBy(KEY)
+        latest = (batch.groupBy(KEY)
                   .agg(F.max(F.struct(F.col("update_date").alias("__o"),
                                       F.struct(*[F.col(c) for c in cols]).alias("__r"))).alias("__best"))
                   .select(KEY, *[F.col(f"__best.__r.{c}").alias(c) for c in cols]))
-        query = (latest.writeStream.outputMode("update")
-                 .option("checkpointLocation", self.checkpoint)
+        self.table.replace_keys(latest, touched, self.staging)
+
+    def run(self, training_stream: DataFrame) -> None:
+        """Process every training row available now, then stop; resumes from the checkpoint."""
+        rows = training_stream.where(F.col(KEY).isNotNull()).select(src.TRAINING_COLUMNS)
+        query = (rows.writeStream.option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self.apply_batch)
                  .trigger(availableNow=True).start())
         query.awaitTermination()

@@ -10,7 +10,7 @@ from docforge.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from docforge.streaming.catalog_stream import TagStreamCatalog
 from docforge.streaming.hierarchy_stream import PathStreamHierarchy
 from docforge.streaming.sources import read_folder_stream
-from docforge.streaming.training_stream import training_stream_latest
+from docforge.streaming.training_stream import TrainingLatestStream, training_stream_latest
 from tests.oracle import spark_multiset
 
 
@@ -18,18 +18,17 @@ def _land_in_files(df, folder, n):
     df.repartition(n).write.mode("append").parquet(folder)
 
 
-class CrashOnce(TagStreamCatalog):
-    """A job that fails in the middle of its third micro-batch, after updating the pair table."""
-
-    crashed = False
+class CrashInThirdBatch(TagStreamCatalog):
+    """A job that fails in its third micro-batch, after the pair table and before the documents were updated."""
 
     def apply_batch(self, changed, epoch_id):
-        if epoch_id == 2 and not CrashOnce.crashed:
-            super().apply_batch(changed, epoch_id)
-            CrashOnce.crashed = True
-            raise RuntimeError("simulated crash after the pair table was updated")
+        if epoch_id == 2:
+            self.documents.replace_keys = self.stop
         super().apply_batch(changed, epoch_id)
 
+    def stop(self, *args):
+        raise RuntimeError("stopped between the two updates")
+
 
 def test_tag_stream_survives_crash_and_restart(spark, sf_small, scratch):
     training, tags = catalog.catalog_sources(spark, sf_small)
@@ -37,11 +36,8 @@ def test_tag_stream_survives_crash_and_restart(spark, sf_small, scratch):
     _land_in_files(tags, landing, 6)
     work = f"{scratch}/job"
     stream = lambda: read_folder_stream(spark, landing, tags.schema, files_per_trigger=1)
-    try:
-        CrashOnce(spark, training, work).run(stream())
-    except Exception:
-        pass
-    assert CrashOnce.crashed
+    with pytest.raises(Exception, match="stopped between the two updates"):
+        CrashInThirdBatch(spark, training, work).run(stream())
     job = TagStreamCatalog(spark, training, work)
     job.run(stream())
     expected = catalog.build_course_catalog(training, tags)
@@ -67,6 +63,28 @@ def test_training_stream_keeps_latest(spark, sf_small, scratch):
     assert got == {r.training_object_id: r.m for r in best.collect()}
 
 
+def test_training_stream_compares_batches_with_held_rows(spark, sf_small, scratch):
+    rows = src.load(spark, sf_small, src.TRAINING_REF).select(src.TRAINING_COLUMNS).where(F.col("training_object_id").isNotNull())
+    some = F.pmod(F.xxhash64("update_date"), F.lit(3))
+    job = TrainingLatestStream(spark, f"{scratch}/latest")
+    # The last batch comes twice, as after a failure.
+    for epoch, part in enumerate([0, 1, 2, 2]):
+        job.apply_batch(rows.where(F.coalesce(some, F.lit(0)) == part), min(epoch, 2))
+    whole = TrainingLatestStream(spark, f"{scratch}/whole")
+    whole.apply_batch(rows, 0)
+    assert spark_multiset(job.held_rows()) == spark_multiset(whole.held_rows())
+
+
+def test_path_stream_counts_a_replayed_batch_once(spark, sf_small, scratch):
+    tables = [src.load(spark, sf_small, t) for t in (src.ROLE_CATEGORY, src.ROLE_SUBCATEGORY, src.ROLE_PATH)]
+    part = F.coalesce(F.pmod(F.xxhash64("job_role_path_id"), F.lit(2)), F.lit(0))
+    job = PathStreamHierarchy(spark, *tables[:2], f"{scratch}/paths")
+    for epoch in (0, 0, 1, 1):
+        job.apply_batch(tables[2].where(part == epoch), epoch)
+    expected = hierarchy.build_role_hierarchy(*tables).select(hierarchy.HIERARCHY_FIELDS)
+    assert spark_multiset(job.held_documents()) == spark_multiset(expected)
+
+
 def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     table = BucketedTable(spark, f"{scratch}/keyed", "k", buckets=8)
     table.write_all(spark.range(0, 200).select(F.col("id").alias("k"), F.lit("old").alias("v")))
