@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from docforge.llm.components import components
 from docforge.llm.word_hashes import mix64, shingle_sets
-from docforge.llm.work import Scratch, table
+from docforge.llm.work import Scratch, setting, table
 
 #: Coordinates of a box.
 GROUPS = 64
@@ -32,6 +32,8 @@ CELL_SHINGLES = 4
 #: Points in a leaf, and shingles in it, at most on average.
 LEAF_POINTS = 256
 LEAF_SHINGLES = 1 << 18
+#: The setting for the least size of a table whose join may build a Bloom filter.
+BLOOM_FILTER_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 #: Ratio between the set sizes at the ends of a size band.
 BAND = 1.5
 
@@ -250,7 +252,6 @@ def links(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFr
     families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     # Most texts have no family. Where the families are too many to broadcast, a Bloom filter on
     # the ids, which Spark only plans behind a comparison, spares those texts the shuffle.
-    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "8MB")
     members = docs.join(families.where("family <= id"), "id").select("id", "family", "text")
     sets = scratch.keep(_with_sets(members, width), "sets")
     hubs = sets.where("id = family").dropDuplicates(["family"]).select("family", F.col("n").alias("hub_n"), F.col("shingles").alias("hub"))
@@ -290,7 +291,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least ``percent`` per cent. Texts without words link with nothing, nor do rows without an id.
     """
     rows = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).where("id IS NOT NULL")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, setting(docs.sparkSession, BLOOM_FILTER_FROM, "8MB"):
         return components(links(rows, width, percent, scratch))
 
 
