@@ -58,19 +58,19 @@ def publish_role_hierarchy(spark: SparkSession, source_dir: str, root: str | Non
 
 
 def publish_course_catalog(spark: SparkSession, source_dir: str, root: str | None = None, *,
-                           training: DataFrame | None = None, tags: DataFrame | None = None
-                           ) -> tuple[DataFrame, PublishResult]:
+                           training: DataFrame | None = None, tags: DataFrame | None = None,
+                           counts: DataFrame | None = None) -> tuple[DataFrame, PublishResult]:
     """Build the catalogue documents and publish them as a full refresh without document ids.
 
     Both inputs and the result must have rows; otherwise the publish is skipped (not failed)
-    and the names stay on the earlier versions.
+    and the names stay on the earlier versions. ``counts`` are the combined tag rows, for callers that have them.
     """
     session.prepare(spark)
     if training is None or tags is None:
         t, g = catalog.catalog_sources(spark, source_dir)
         training = t if training is None else training
         tags = g if tags is None else tags
-    docs = catalog.build_course_catalog(training, tags)
+    docs = catalog.build_from_counts(training, catalog.tag_counts(tags) if counts is None else counts)
     coll = Collection(spark, collections_root(spark, root), COURSE_CATALOG)
     result = coll.publish(docs, required={src.TRAINING_REF: training, src.TRAINING_TAXONOMY_TAG: tags})
     return docs, result
