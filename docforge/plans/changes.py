@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge import session
+from docforge.operators.documents import latest_per_key
 from docforge.plans import catalog, hierarchy
 from docforge.plans import sources as src
 from docforge.sinks.publish import Collection, PublishResult, replace_groups
@@ -36,6 +37,17 @@ def version_diff(previous: DataFrame, current: DataFrame, key: str,
             .where(F.col("status").isNotNull()))
 
 
+def latest_version_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Training ids whose latest catalogue document was added, removed or changed between two builds.
+
+    The documents of an id share its tags and last update, and the latest one has the greatest ``updateDate``
+    whichever of several equal ones is taken. So the compared fields are enough to find it, and the texts
+    of the documents are neither sorted nor moved.
+    """
+    key = "trainingObjectId"
+    return version_diff(*(latest_per_key(docs.select(key, *DIFF_FIELDS), key, "updateDate") for docs in (previous, current)), key)
+
+
 def document_set_diff(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Keys whose set of distinct documents was added, removed or changed; a key may have several.
 

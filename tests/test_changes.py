@@ -12,6 +12,7 @@ from docforge.sinks.publish import Collection
 from docforge.sources import SourceReadError, read_query_in_slices
 from docforge.sources.readers import slice_predicates
 from tests.oracle import spark_multiset
+from tests.test_plans import plan_text
 
 
 def test_aligning_rewrites_only_documents_of_changed_ids(spark, sf_small, scratch):
@@ -67,3 +68,14 @@ def test_slices_of_whole_numbers_cover_edges_once(spark):
         assert sum(spark.table("edges").where(p).count() for p in slice_predicates("v", 0, 10, slices)) == 10
     with pytest.raises(SourceReadError, match="wanted_view"):
         read_query_in_slices(spark, "SELECT * FROM no_such_table", "v", 0, 9, 3, view="wanted_view")
+
+
+def test_latest_versions_are_compared_without_their_texts(spark, sf_small):
+    training, tags = catalog.catalog_sources(spark, sf_small)
+    older = training.where(F.col("update_date") < F.lit("2024-01-01").cast("timestamp_ntz"))
+    before, after = catalog.build_course_catalog(older, tags), catalog.build_course_catalog(training, tags)
+    diff = changes.latest_version_diff(before, after)
+    whole = changes.version_diff(*map(publishing.latest_training_versions_of, (before, after)), "trainingObjectId")
+    assert spark_multiset(diff) == spark_multiset(whole)
+    assert diff.count() > 0
+    assert "training_description1" not in plan_text(diff)
