@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docforge.plans import catalog, changes, history, publishing
 from docforge.plans import conversions
+from docforge.sinks import bucketed, files
 from docforge.sinks.bucketed import BucketedTable
 from docforge.sinks.publish import Collection
 from docforge.sources import SourceReadError, read_query_in_slices
@@ -79,3 +80,25 @@ def test_latest_versions_are_compared_without_their_texts(spark, sf_small):
     assert spark_multiset(diff) == spark_multiset(whole)
     assert diff.count() > 0
     assert "training_description1" not in plan_text(diff)
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_large_merge_keeps_the_rows_it_does_not_replace(spark, scratch, monkeypatch, few):
+    table = BucketedTable(spark, f"{scratch}/keyed", "k", buckets=4)
+    old = spark.range(100).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("old").alias("v"))
+    table.write_all(old)
+    monkeypatch.setattr(bucketed, "FEW_KEYS", few)
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(bucketed, "MOST_BITS", 2)
+    new = spark.range(5, 120).select(F.col("id").alias("k"), F.lit("new").alias("v"))
+    table.replace_keys(new, new.select("k"))
+    assert sorted(map(tuple, table.read().where("k IS NOT NULL").collect())) == [(k, "old" if k < 5 else "new") for k in range(1, 120)]
+    assert table.read().where("k IS NULL").count() == 1
+
+
+def test_first_merge_writes_its_rows_once(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/keyed", "k", buckets=4)
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "k long, v string")
+    assert table.upsert(rows, f"{scratch}/staging") == 1
+    assert sorted(map(tuple, table.read().collect())) == [(1, "b"), (2, "d")]
+    assert not files.exists(spark, f"{scratch}/staging")
