@@ -80,6 +80,19 @@ def tag_pairs(tags: DataFrame, column: str) -> DataFrame:
             .select(KEY, normal_tag_form(F.col(column)).alias("tag")).distinct())
 
 
+def likeliest(shares: Column, top_k: int) -> Column:
+    """``neg, label`` of the ``top_k`` greatest numbers in an array: the number with its sign turned and its position.
+
+    Equal numbers keep their order. Only plain numbers are sorted, and structs are made for those at least as great as the last
+    one wanted, because there is one number for every tag.
+    """
+    last = F.coalesce(F.try_element_at(F.sort_array(shares), F.lit(-top_k)), F.lit(0.0))
+    # As the variable of a lambda, the bound is computed once and not for every number.
+    great = F.transform(F.array(last), lambda least: F.filter(
+        F.transform(shares, lambda p, i: F.when(p >= least, F.struct((-p).alias("neg"), i.alias("label")))), lambda x: x.isNotNull()))[0]
+    return F.slice(F.array_sort(great), 1, top_k)
+
+
 def rank_tags(features: DataFrame, pairs: DataFrame, unknown: DataFrame, top_k: int) -> DataFrame:
     """``training_object_id, rank, suggested_tag, score``: the likeliest tags of every row of ``unknown``.
 
@@ -97,9 +110,7 @@ def rank_tags(features: DataFrame, pairs: DataFrame, unknown: DataFrame, top_k:
     finally:
         examples.unpersist()
     scored = model.transform(unknown).select(KEY, vector_to_array("probability").alias("p"))
-    ranked = scored.select(KEY, F.slice(F.array_sort(
-        F.transform("p", lambda p, i: F.struct((-p).alias("neg"), i.alias("label"))),
-    ), 1, top_k).alias("best"))
+    ranked = scored.select(KEY, likeliest(F.col("p"), top_k).alias("best"))
     exploded = ranked.select(KEY, F.posexplode("best").alias("pos", "b")).select(
         KEY, (F.col("pos") + 1).alias("rank"), F.col("b.label").cast("double").alias("label"),
         (-F.col("b.neg")).alias("score"))

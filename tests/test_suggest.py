@@ -35,3 +35,10 @@ def test_outlines_without_text_or_anything_to_learn_from(spark):
     assert [tuple(r) for r in suggest.holdout_accuracy(outlines, tags, ends).collect()] == [("A5", ["sea"], ["sea"], True, 1.0)]
     nothing = suggest.holdout_accuracy(outlines, tags.where("training_object_id = 'A5'"), ends).collect()
     assert [tuple(r) for r in nothing] == [("A5", ["sea"], [], False, 0.0)]
+
+
+def test_likeliest_numbers_are_those_of_a_full_sort(spark):
+    shares = [[0.1, 0.4, 0.1, 0.4, 0.0], [0.5, 0.5], [0.2] * 5, [1.0]]
+    rows = spark.createDataFrame([(p,) for p in shares], "p array<double>").select("p", suggest.likeliest(F.col("p"), 3).alias("best"))
+    for p, best in rows.collect():
+        assert [(-x["neg"], x["label"]) for x in best] == sorted(((v, i) for i, v in enumerate(p)), key=lambda x: (-x[0], x[1]))[:3]
