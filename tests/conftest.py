@@ -55,3 +55,10 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Tables that a test caches must not change the plans of later tests."""
+    yield
+    spark.catalog.clearCache()
