@@ -199,21 +199,22 @@ def tag_facet_training_counts(spark: SparkSession, source_dir: str) -> DataFrame
     objects carry it, how many tag rows and how many distinct spellings feed it.
 
     This is what a search facet on the catalogue would count once spellings are merged. The
-    normal form is computed once per distinct tag text and joined back; counts are partial
-    aggregates by (facet, training id) first, so a hot training id is combined map-side.
+    normal form is computed once per distinct tag text and joined back. Rows are combined by
+    (training id, tag) before any join, so a training with very many tag rows, such as a
+    catalogue-wide bundle, brings no more than its distinct tags to one task.
     """
     session.prepare(spark)
     t_keys = _distinct_keys(src.load(spark, source_dir, src.TRAINING_REF), "training_object_id")
-    tags = (src.load(spark, source_dir, src.TRAINING_TAXONOMY_TAG)
-            .where(F.col("tag_type_tag_lineage").isNotNull())
-            .join(t_keys, F.col("training_object_id") == F.col("__k"), "left_semi"))
-    per_pair = tags.groupBy("training_object_id", "tag_type_tag_lineage").agg(F.count(F.lit(1)).alias("__n"))
+    # The keys are distinct, so an inner join keeps each pair once. Spark would move a semi join before the aggregate.
+    per_pair = (src.load(spark, source_dir, src.TRAINING_TAXONOMY_TAG)
+                .where(F.col("tag_type_tag_lineage").isNotNull())
+                .groupBy("training_object_id", "tag_type_tag_lineage").agg(F.count(F.lit(1)).alias("__n"))
+                .join(t_keys, F.col("training_object_id") == F.col("__k")).drop("__k"))
     texts = (per_pair.select("tag_type_tag_lineage").distinct()
              .withColumn("normalized_tag", normal_tag_form(F.col("tag_type_tag_lineage"))))
-    facets = per_pair.join(texts, "tag_type_tag_lineage")
-    per_training = (facets.groupBy("normalized_tag", "training_object_id")
+    per_training = (per_pair.join(texts, "tag_type_tag_lineage").groupBy("normalized_tag", "training_object_id")
                     .agg(F.sum("__n").alias("__n")))
-    per_text = facets.groupBy("normalized_tag").agg(F.countDistinct("tag_type_tag_lineage").alias("n_variants"))
+    per_text = texts.groupBy("normalized_tag").agg(F.count(F.lit(1)).alias("n_variants"))
     return (per_training.groupBy("normalized_tag")
             .agg(F.count(F.lit(1)).alias("n_trainings"), F.sum("__n").cast("long").alias("n_rows"))
             .join(per_text, "normalized_tag")

@@ -58,3 +58,8 @@ def test_hierarchy_fanout_is_inner_plus_anti_join(spark, sf_small, no_broadcast)
     assert re.search(r"SortMergeJoin .*Inner", text)
     assert re.search(r"SortMergeJoin .*LeftAnti", text)
     assert "Window" not in text
+
+
+def test_facet_counts_combine_tag_rows_before_joining_by_training(spark, sf_small, no_broadcast):
+    text = plan_text(quality.tag_facet_training_counts(spark, sf_small), "simple")
+    assert re.search(r"Exchange hashpartitioning\(training_object_id#\d+L?, tag_type_tag_lineage#\d+", text)
