@@ -185,7 +185,8 @@ class Collection:
             nth = F.col("batch")
         number = F.shiftleft(F.spark_partition_id().cast("long"), _TASK_SHIFT) + nth
         _written_here.add(self.version_path(version))
-        observed.select(*(F.col(f"`{c}`") for c in df.columns), number.alias(BATCH)).write.parquet(self.version_path(version))
+        (observed.select(*(F.col(f"`{c}`") for c in df.columns), number.alias(BATCH))
+         .write.option("compression", "zstd").parquet(self.version_path(version)))
         return version, int(written.get["n"])
 
     def switch_to(self, version: str, n_rows: int | None, action: str = "publish",
