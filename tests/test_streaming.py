@@ -44,6 +44,17 @@ def test_tag_stream_survives_crash_and_restart(spark, sf_small, scratch):
     assert spark_multiset(job.held_documents()) == spark_multiset(expected)
 
 
+def test_tag_batches_do_not_store_training_rows(spark, sf_small, scratch):
+    training, tags = catalog.catalog_sources(spark, sf_small)
+    job = TagStreamCatalog(spark, training, f"{scratch}/job")
+    # Every batch brings totals, the last one twice, as after a failure.
+    for epoch, rows in enumerate([tags.where("update_date < '2024-01-01'"), tags, tags]):
+        job.apply_batch(catalog.tag_counts(rows), min(epoch, 1))
+    stored = {*job.pairs.read().columns, *job.documents.read().columns}
+    assert stored & {*src.TRAINING_COLUMNS, *catalog.TRAINING_FIELDS} == {catalog.KEY}
+    assert spark_multiset(job.held_documents()) == spark_multiset(catalog.build_course_catalog(training, tags))
+
+
 def test_path_stream_retracts_childless_rows(spark, sf_small, scratch):
     c = src.load(spark, sf_small, src.ROLE_CATEGORY)
     s = src.load(spark, sf_small, src.ROLE_SUBCATEGORY)
